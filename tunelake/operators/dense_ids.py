@@ -1,61 +1,89 @@
 """Dense surrogate keys 1..n in a total order, computed without a global window.
 
-A row_number() over an unpartitioned window runs in a single task.  Instead
-the rows are range-partitioned and sorted on the order (one shuffle), the
-sorted partitions are checkpointed to reliable storage so their layout is
-fixed, and each row's id is its position inside its partition plus the row
-count of all earlier partitions.  The only unpartitioned step works on one
-row per partition, so its size is bounded by the partition count, not the data.
+A row_number() over an unpartitioned window runs in a single task.  Here the
+rows are cut into contiguous ranges ("buckets") of the leading order column
+at approximate quantiles, and a row's id is
+
+    (rows in all earlier buckets) + (its row_number inside its bucket).
+
+Each bucket is numbered by one task of a window partitioned by bucket; the
+only unpartitioned data is one count per bucket, bounded by the bucket
+count, never by the data.  Rows equal on the leading column always share a
+bucket, so the ids equal a global row_number whatever the quantiles turn
+out to be: the quantiles only balance the work.
+
+Bucket counts can come from a smaller frame than the rows themselves: a
+frame of (lead value, weight) pairs whose weights sum, per lead value, to
+the number of rows with that value.  The fact uses its plays weighted by
+fan-out, so the counting pass never touches the fanned-out rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _lead_as_double(df: DataFrame, lead: str) -> Column:
+    """The lead column as a double; NULL becomes NaN, which the bucketizer places last."""
+    dtype = df.schema[lead].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        # Epoch microseconds fit a double exactly (below 2**53).
+        value = F.unix_micros(F.col(lead).cast("timestamp")).cast("double")
+    else:
+        value = F.col(lead).cast("double")
+    return F.coalesce(value, F.lit(float("nan")))
 
-from tunelake.session import ensure_checkpoint_dir
 
-# monotonically_increasing_id() puts the partition index above bit 33.
-_PARTITION_SHIFT = 33
+def _bucketize(df: DataFrame, splits: list[float]) -> DataFrame:
+    # handleInvalid="keep" puts NaN (a NULL lead) in one extra bucket after all others.
+    return Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep").transform(df)
 
 
 def with_dense_ids(
     df: DataFrame,
     id_col: str,
     order: Sequence[str],
-    num_partitions: int | None = None,
+    lead_weights: DataFrame | None = None,
+    num_buckets: int | None = None,
 ) -> DataFrame:
-    """Prepend `id_col` numbering the rows densely from 1 by `order` ascending, NULLs last.
+    """Prepend `id_col` numbering rows densely from 1 by `order` ascending, NULLs last.
 
-    Rows equal in every order column are interchangeable, so the ids do not
-    depend on how the input was partitioned.  The result stays range
-    partitioned on the order, which suits a partitioned write by time.
+    `order[0]` must be numeric or a timestamp.  `lead_weights`, if given,
+    has columns (order[0], weight) and states how many rows carry each lead
+    value.  Rows equal on every order column are interchangeable, so the
+    ids do not depend on how the input is partitioned.  The result is
+    hash partitioned by bucket, i.e. by contiguous ranges of order[0].
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    sort_cols = [F.asc_nulls_last(c) for c in order]
-    if num_partitions:
-        ranged = df.repartitionByRange(num_partitions, *sort_cols)
-    else:
-        ranged = df.repartitionByRange(*sort_cols)
-    sorted_rows = ranged.sortWithinPartitions(*sort_cols).checkpoint(eager=True)
+    lead = order[0]
+    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if lead_weights is None:
+        lead_weights = df.select(lead, F.lit(1).cast("bigint").alias("weight"))
 
-    positioned = sorted_rows.select(
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-        *df.columns,
-    )
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        positioned.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    values = lead_weights.select(_lead_as_double(lead_weights, lead).alias("_lead"), "weight")
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = values.where(~F.isnan("_lead")).approxQuantile("_lead", probabilities, 1.0 / (4 * buckets))
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+
+    # One count per bucket: bounded by the bucket count, whatever the data size.
+    per_bucket = _bucketize(values, splits).groupBy("_bucket").agg(F.sum("weight").alias("_rows")).collect()
+    offsets, running = [], 0
+    for row in sorted(per_bucket, key=lambda r: r["_bucket"]):
+        offsets.append((float(row["_bucket"]), running))
+        running += int(row["_rows"])
+    offset_frame = spark.createDataFrame(offsets, "_bucket double, _offset long")
+
+    with_bucket = _bucketize(df.withColumn("_lead", _lead_as_double(df, lead)), splits)
+    spread = with_bucket.repartition(max(len(offsets), 1), "_bucket")
+    within = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_last(c) for c in order])
+    numbered = spread.withColumn("_rn", F.row_number().over(within)).join(
+        F.broadcast(offset_frame), "_bucket"
     )
-    # One row per partition: a size bound that does not grow with the data.
-    numbered = positioned.join(F.broadcast(offsets), "_pid")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
     return numbered.select(
-        (F.col("_offset") + local + F.lit(1)).cast("bigint").alias(id_col), *df.columns
+        (F.col("_offset") + F.col("_rn")).cast("bigint").alias(id_col), *df.columns
     )

@@ -153,16 +153,37 @@ def fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return _finish_fact(p.join(c, "artist", "inner"))
 
 
-def number_fact(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add songplay_id: dense from 1 by start_time, then every other column, NULLs last."""
-    return with_dense_ids(rows, "songplay_id", FACT_COLUMNS, num_partitions).select(
-        *SONGPLAYS.columns
+def number_fact(rows: DataFrame, lead_weights: DataFrame | None = None) -> DataFrame:
+    """Add songplay_id: dense from 1 by start_time, then every other column, NULLs last.
+
+    `lead_weights` (start_time, weight) may state the rows per instant more
+    cheaply than the rows themselves.
+    """
+    return with_dense_ids(rows, "songplay_id", FACT_COLUMNS, lead_weights).select(*SONGPLAYS.columns)
+
+
+def fact_rows_per_instant(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(start_time, weight): fact rows per play instant, from plays weighted by fan-out."""
+    per_artist = (
+        catalog.where(F.col("artist_name").isNotNull())
+        .groupBy(F.col("artist_name").alias("artist"))
+        .agg(F.count(F.lit(1)).alias("weight"))
     )
+    return (
+        eligible_plays(log)
+        .select("artist", event_time("ts").alias("start_time"))
+        .join(per_artist, "artist", "inner")
+        .select("start_time", "weight")
+    )
+
 
+def songplays_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The songplays fact table with dense surrogate keys.
 
-def songplays_fact(log: DataFrame, catalog: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """The songplays fact table with dense surrogate keys."""
-    return number_fact(fact_rows(log, catalog), num_partitions)
+    The ids are placed from per-instant counts of weighted plays, so the
+    fanned-out rows are built once, in the final numbered pass.
+    """
+    return number_fact(fact_rows(log, catalog), fact_rows_per_instant(log, catalog))
 
 
 def song_per_artist_title(catalog: DataFrame) -> DataFrame:

@@ -30,7 +30,13 @@ def layout_for_write(df: DataFrame, contract: TableContract, ranged: bool = Fals
     if contract.single_file:
         return df.coalesce(1)
     if contract.partition_by == ("year", "artist_id"):
-        return df.repartition(*contract.partition_by)
+        # The folder count, not the byte count, drives this write's cost, so the
+        # shuffle is sized to the cluster's cores rather than left to adaptive
+        # coalescing, which would fold a small table into one task writing every folder.
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        return df.repartition(parallelism, *contract.partition_by).sortWithinPartitions(
+            *contract.partition_by
+        )
     if contract.partition_by == ("year", "month"):
         if ranged:
             return df
