@@ -1,109 +1,7 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
-"""
+"""Fixtures for the library tests, defined in support.py."""
 
 from __future__ import annotations
 
-import math
-import os
-import sys
-import tempfile
-import time
-from collections import Counter
-from pathlib import Path
-
-import pytest
-
-ROOT = Path(__file__).resolve().parent.parent
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="tunelake-test-")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("tunelake-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", scratch + "/checkpoints")
-        .config("spark.sql.warehouse.dir", scratch + "/warehouse")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def sf_small(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf_mid(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return str(data_root / "odd")
-
-
-@pytest.fixture
-def scratch_dir() -> str:
-    return tempfile.mkdtemp(prefix="tunelake-case-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def normalised_rows(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def duckdb_rows(data_dir: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for name in ("song_records", "catalog_updates", "listen_events"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
+from support import data_root, odd_dir, scratch_dir, sf_mid, sf_small, spark
 
-def assert_same_rows(df, data_dir: str, sql: str):
-    """The Spark frame holds the same multiset of rows, and the same columns, as the SQL."""
-    cols, expected = duckdb_rows(data_dir, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = normalised_rows(df.collect())
-    want = normalised_rows(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra e.g. {list(extra)[:3]}"
-    )
+__all__ = ["data_root", "odd_dir", "scratch_dir", "sf_mid", "sf_small", "spark"]

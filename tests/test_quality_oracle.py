@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from support import assert_same_rows, duckdb_rows
 from tunelake.plans import quality_jobs, quality_sql
 
 CASES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from tunelake.plans import star_jobs, star_sql
 
 CASES = [
