@@ -68,7 +68,8 @@ def with_dense_ids(
     values = lead_weights.select(_lead_as_double(lead_weights, lead).alias("_lead"), "weight")
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = values.where(~F.isnan("_lead")).approxQuantile("_lead", probabilities, 1.0 / (4 * buckets))
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    # The bucketizer needs one finite split at least; any value is correct, it only balances work.
+    splits = [float("-inf")] + (sorted(set(cuts)) or [0.0]) + [float("inf")]
 
     # One count per bucket: bounded by the bucket count, whatever the data size.
     per_bucket = _bucketize(values, splits).groupBy("_bucket").agg(F.sum("weight").alias("_rows")).collect()
