@@ -45,8 +45,17 @@ def not_sentinel(c: str | Column) -> Column:
 
 
 def is_play(page: str | Column = "page") -> Column:
-    """A log line is a play when its page is exactly 'NextSong' (case matters)."""
-    return F.coalesce(_col(page) == F.lit(PLAY_PAGE), F.lit(False))
+    """A log line is a play when its page is exactly 'NextSong' (case matters).
+
+    A plain equality, so the filter reaches the Parquet scan; a NULL page
+    gives NULL, which a filter or count_if treats as not a play.
+    """
+    return _col(page) == F.lit(PLAY_PAGE)
+
+
+def not_play(page: str | Column = "page") -> Column:
+    """True for every line that is not a play, NULL page included."""
+    return ~_col(page).eqNullSafe(F.lit(PLAY_PAGE))
 
 
 def parse_user_id(c: str | Column = "userId") -> Column:

@@ -17,6 +17,7 @@ from tunelake.functions.expressions import (
     event_time,
     is_filled,
     is_play,
+    not_play,
     not_sentinel,
     parse_user_id,
 )
@@ -140,7 +141,7 @@ def event_outcome() -> Column:
         all_null = all_null & F.col(c).isNull()
     return (
         F.when(all_null, "unparseable")
-        .when(~is_play("page"), "accepted")
+        .when(not_play("page"), "accepted")
         .when(F.col("ts").isNull(), "no_time")
         .when(~is_filled("sessionId"), "no_session")
         .when(parse_user_id("userId").isNull(), "bad_user")
