@@ -3,7 +3,8 @@
 - songs: partitioned by year, then artist_id; rows are hash-distributed on
   the partition columns first so each folder is written by one task.
 - artists: unpartitioned.
-- users: one file (the table is bounded by the number of users).
+- users: one file (the table is bounded by the number of users); the rows are
+  shuffled into one writer so the work that builds them stays parallel.
 - time and songplays: partitioned by year, then month; rows are range
   distributed on start_time, so each task writes a contiguous stretch of
   time into one or two month folders instead of every task touching every
@@ -28,7 +29,9 @@ def layout_for_write(df: DataFrame, contract: TableContract, ranged: bool = Fals
     the numbered fact is), which needs no further shuffle.
     """
     if contract.single_file:
-        return df.coalesce(1)
+        # A shuffle into one partition, not coalesce(1): coalesce would also pull the
+        # aggregation that builds the table into a single task.
+        return df.repartition(1)
     if contract.partition_by == ("year", "artist_id"):
         # The folder count, not the byte count, drives this write's cost, so the
         # shuffle is sized to the cluster's cores rather than left to adaptive
