@@ -55,16 +55,16 @@ def build_star_schema_job(
 ) -> DataFrame:
     """Build and store the five star tables from raw inputs; report rows read back per table.
 
-    The two inputs are used by several tables, so they are cached for the
-    duration of the build; errors propagate and fail the job.
+    The catalog, read by four of the tables, is cached for the build.  The
+    log is not: each table rescans it with its own column pruning and play
+    filter pushed into the scan, which is cheaper than caching the raw log.
+    Errors propagate and fail the job.
     """
     prepare(spark)
-    log = log.persist()
     catalog = catalog.persist()
     try:
         store_star_tables(build_star_tables(log, catalog), star_root)
     finally:
-        log.unpersist()
         catalog.unpersist()
     return star_row_counts(spark, star_root)
 
