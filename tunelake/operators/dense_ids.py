@@ -41,7 +41,10 @@ def _lead_as_double(df: DataFrame, lead: str) -> Column:
 
 def _bucketize(df: DataFrame, splits: list[float]) -> DataFrame:
     # handleInvalid="keep" puts NaN (a NULL lead) in one extra bucket after all others.
-    return Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep").transform(df)
+    # The bucket becomes an int: a double key would be normalised (NaN, -0.0) by the
+    # window and the join, which no longer matches the repartitioning and costs a second shuffle.
+    out = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket_d", handleInvalid="keep").transform(df)
+    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
 
 
 def with_dense_ids(
@@ -75,9 +78,9 @@ def with_dense_ids(
     per_bucket = _bucketize(values, splits).groupBy("_bucket").agg(F.sum("weight").alias("_rows")).collect()
     offsets, running = [], 0
     for row in sorted(per_bucket, key=lambda r: r["_bucket"]):
-        offsets.append((float(row["_bucket"]), running))
+        offsets.append((int(row["_bucket"]), running))
         running += int(row["_rows"])
-    offset_frame = spark.createDataFrame(offsets, "_bucket double, _offset long")
+    offset_frame = spark.createDataFrame(offsets, "_bucket int, _offset long")
 
     with_bucket = _bucketize(df.withColumn("_lead", _lead_as_double(df, lead)), splits)
     spread = with_bucket.repartition(max(len(offsets), 1), "_bucket")
