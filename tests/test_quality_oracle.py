@@ -56,3 +56,14 @@ def test_quarantine_is_stored(spark, sf_mid):
     quarantined = stored.where("outcome <> 'accepted'")
     assert quarantined.count() == sum(n for o, n in counts.items() if o != "accepted")
     assert quarantined.where("log_file IS NULL").count() == 0
+
+
+def test_audit_reads_back_the_stored_tables(spark, sf_mid):
+    from tunelake.plans.quality_sql import AUDIT_COLUMNS
+
+    _, expected = duckdb_rows(sf_mid, quality_sql.STAR_ROWS_SQL)
+    rows = {r["table"]: r for r in quality_jobs.audit_star_tables(spark, sf_mid).collect()}
+    assert {t: r["rows"] for t, r in rows.items()} == dict(expected)
+    for table, r in rows.items():
+        assert r["columns"] == AUDIT_COLUMNS[table]
+        assert r["files"] >= (1 if r["rows"] else 0)

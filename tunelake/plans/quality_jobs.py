@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunelake.contracts import STAR_TABLES
 from tunelake.functions.expressions import event_time, parse_user_id
 from tunelake.operators import quality, reports, star
-from tunelake.plans.star_jobs import built_star_root, star_row_counts
+from tunelake.plans.star_jobs import star_row_counts, stored_star_root
 from tunelake.session import job_root, prepare
 from tunelake.sources.tables import read_catalog, read_events, read_star
 
@@ -213,14 +213,14 @@ def audit_star(spark: SparkSession, star_root: str) -> DataFrame:
 
 def audit_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the star tables, then audit what storage holds."""
-    return audit_star(spark, built_star_root(spark, data_dir, "audit_star_tables"))
+    return audit_star(spark, stored_star_root(spark, data_dir))
 
 
 def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality entry job: all quality counts in one long table (check, source, column, value, count)."""
     prepare(spark)
     log, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
-    root = built_star_root(spark, data_dir, "star_quality_report")
+    root = stored_star_root(spark, data_dir)
     freq = catalog_frequent(catalog).select(
         F.lit("frequent").alias("check"), F.lit("song_records").alias("source"), "column", "value", "count"
     ).unionByName(

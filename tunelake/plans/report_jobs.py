@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.operators import reports, star
-from tunelake.plans.star_jobs import built_star_root
+from tunelake.plans.star_jobs import stored_star_root
 from tunelake.session import prepare
 from tunelake.sources.tables import read_catalog, read_events, read_star
 
@@ -100,5 +100,5 @@ def reports_over_star(spark: SparkSession, star_root: str) -> DataFrame:
 
 def analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis entry job: build and store the star tables, then report from the stored copies."""
-    root = built_star_root(spark, data_dir, "analytics_reports")
+    root = stored_star_root(spark, data_dir)
     return reports_over_star(spark, root)

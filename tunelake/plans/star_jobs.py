@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from tunelake.contracts import STAR_TABLES
 from tunelake.operators import star
 from tunelake.session import job_root, prepare
+from tunelake.sources.markers import files_fingerprint, read_marker, write_marker
 from tunelake.sources.storage import write_star
 from tunelake.sources.tables import read_catalog, read_events, read_star
 
+# Marker next to the stored star tables: the inputs' fingerprint once a build completed.
+BUILT_MARKER = "_BUILT_FROM"
+
 
 def build_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The five star tables as lazy DataFrames, keyed by table name."""
@@ -77,10 +81,39 @@ def built_star_root(spark: SparkSession, data_dir: str, job: str) -> str:
     return root
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    base = data_dir.rstrip("/")
+    return files_fingerprint(spark, [f"{base}/song_records.parquet", f"{base}/listen_events.parquet"])
+
+
+def etl_star_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the ETL job stores the star tables built from `data_dir`."""
+    return job_root(spark, data_dir, "build_star_schema") + "/star"
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> str:
+    """The ETL run: rebuild and replace the stored star tables, then mark what they were built from."""
+    prepare(spark)
+    root = etl_star_root(spark, data_dir)
+    fingerprint = input_fingerprint(spark, data_dir)
+    write_marker(spark, f"{root}/{BUILT_MARKER}", "building")
+    build_star_schema_job(spark, read_events(spark, data_dir), read_catalog(spark, data_dir), root)
+    write_marker(spark, f"{root}/{BUILT_MARKER}", fingerprint)
+    return root
+
+
+def stored_star_root(spark: SparkSession, data_dir: str) -> str:
+    """The star tables as the ETL stored them from the current inputs, running the ETL if they are missing or stale."""
+    prepare(spark)
+    root = etl_star_root(spark, data_dir)
+    if read_marker(spark, f"{root}/{BUILT_MARKER}") == input_fingerprint(spark, data_dir):
+        return root
+    return run_etl(spark, data_dir)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole batch job over landed inputs: rows per stored star table."""
-    root = built_star_root(spark, data_dir, "build_star_schema")
-    return star_row_counts(spark, root)
+    return star_row_counts(spark, run_etl(spark, data_dir))
 
 
 def _stored_one(spark: SparkSession, data_dir: str, table: str, frame: DataFrame, job: str) -> DataFrame:

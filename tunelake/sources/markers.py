@@ -8,6 +8,8 @@ can write to (local, HDFS, object stores).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,21 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the names, sizes and modification times of every file under `paths`."""
+    digest = hashlib.sha1()
+    for path in paths:
+        p, fs = _path(spark, path)
+        if not fs.exists(p):
+            digest.update(f"{path}:missing".encode())
+            continue
+        found = fs.listFiles(p, True)
+        entries = []
+        while found.hasNext():
+            status = found.next()
+            entries.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()
