@@ -78,15 +78,8 @@ def _weighted_fact_columns(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return p.join(reports.catalog_weights(catalog), "artist", "inner")
 
 
-def contract_violations(log: DataFrame, catalog: DataFrame, fact: DataFrame) -> DataFrame:
+def contract_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of every declared rule on the five star tables (19 rules)."""
-    tables = {
-        "songs": star.songs_dimension(catalog),
-        "artists": star.artists_dimension(catalog),
-        "users": star.users_dimension(log),
-        "time": star.time_dimension(log),
-        "songplays": fact,
-    }
     out = None
     for contract in STAR_TABLES:
         part = quality.check_contract(tables[contract.name], contract)
@@ -118,10 +111,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_star_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule violations of the star tables as their builders define them."""
-    prepare(spark)
-    log, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
-    return contract_violations(log, catalog, star.songplays_fact(log, catalog))
+    """Rule violations of the star tables as the ETL stored them from the current inputs."""
+    root = stored_star_root(spark, data_dir)
+    return contract_violations({c.name: read_star(spark, root, c.name) for c in STAR_TABLES})
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
