@@ -211,3 +211,14 @@ def test_empty_fact_is_stored_and_reads_back(spark, frames, scratch_dir):
     assert read_star(spark, scratch_dir, "songs").columns == SONGS.columns
     write_star(star.users_dimension(log), scratch_dir, "users")
     assert read_star(spark, scratch_dir, "users").columns == USERS.columns
+
+
+def test_large_groups_of_copies_are_numbered_in_chunks(spark):
+    from tunelake.operators.dense_ids import with_dense_ids
+
+    rows = [(1, "hot")] * 50 + [(0, "a"), (2, "b"), (1, "cold"), (None, "n")]
+    df = spark.createDataFrame(rows, "t long, v string").repartition(5)
+    numbered = with_dense_ids(df, "id", ["t", "v"], chunk_rows=7, num_buckets=3).collect()
+    assert sorted(r["id"] for r in numbered) == list(range(1, len(rows) + 1))
+    by_id = [(r["t"], r["v"]) for r in sorted(numbered, key=lambda r: r["id"])]
+    assert by_id == [(0, "a"), (1, "cold")] + [(1, "hot")] * 50 + [(2, "b"), (None, "n")]

@@ -53,20 +53,35 @@ def with_dense_ids(
     order: Sequence[str],
     lead_weights: DataFrame | None = None,
     num_buckets: int | None = None,
+    copies: str | None = None,
+    chunk_rows: int = 1 << 22,
 ) -> DataFrame:
     """Prepend `id_col` numbering rows densely from 1 by `order` ascending, NULLs last.
 
-    `order[0]` must be numeric or a timestamp.  `lead_weights`, if given,
-    has columns (order[0], weight) and states how many rows carry each lead
-    value.  Rows equal on every order column are interchangeable, so the
-    ids do not depend on how the input is partitioned.  The result is
-    hash partitioned by bucket, i.e. by contiguous ranges of order[0].
+    `order` must hold every column of `df` except `copies`, and `order[0]`
+    must be numeric or a timestamp.
+
+    Identical rows are interchangeable, so they are numbered as one group:
+    with `copies`, each input row stands for that many identical rows (the
+    caller has collapsed them already); without it, identical rows are
+    collapsed here by a map-side combined count.  Each distinct row gets the
+    id range (rows before it, rows before it + copies] from a running sum in
+    its bucket, and is then expanded to one row per id.  A group larger than
+    `chunk_rows` is cut into chunks spread over tasks before expanding, so a
+    group of copies holding a third of the data never lands in one task.
+
+    `lead_weights`, if given, has columns (order[0], weight) and states how
+    many output rows carry each lead value.  The ids do not depend on how the
+    input is partitioned.
     """
     spark = df.sparkSession
     lead = order[0]
     buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if copies is None:
+        df = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_copies"))
+        copies = "_copies"
     if lead_weights is None:
-        lead_weights = df.select(lead, F.lit(1).cast("bigint").alias("weight"))
+        lead_weights = df.select(lead, F.col(copies).cast("bigint").alias("weight"))
 
     values = lead_weights.select(_lead_as_double(lead_weights, lead).alias("_lead"), "weight")
     probabilities = [i / buckets for i in range(1, buckets)]
@@ -76,18 +91,54 @@ def with_dense_ids(
 
     # One count per bucket: bounded by the bucket count, whatever the data size.
     per_bucket = _bucketize(values, splits).groupBy("_bucket").agg(F.sum("weight").alias("_rows")).collect()
-    offsets, running = [], 0
+    offsets, bucket_rows, running = [], [], 0
     for row in sorted(per_bucket, key=lambda r: r["_bucket"]):
         offsets.append((int(row["_bucket"]), running))
+        bucket_rows.append(int(row["_rows"]))
         running += int(row["_rows"])
     offset_frame = spark.createDataFrame(offsets, "_bucket int, _offset long")
 
     with_bucket = _bucketize(df.withColumn("_lead", _lead_as_double(df, lead)), splits)
-    spread = with_bucket.repartition(max(len(offsets), 1), "_bucket")
-    within = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_last(c) for c in order])
-    numbered = spread.withColumn("_rn", F.row_number().over(within)).join(
-        F.broadcast(offset_frame), "_bucket"
+    within = (
+        Window.partitionBy("_bucket")
+        .orderBy(*[F.asc_nulls_last(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return numbered.select(
-        (F.col("_offset") + F.col("_rn")).cast("bigint").alias(id_col), *df.columns
+
+    def id_ranges(rows: DataFrame) -> DataFrame:
+        spread = rows.repartition(max(len(offsets), 1), "_bucket")
+        return (
+            spread.withColumn("_last", F.sum(copies).over(within))
+            .join(F.broadcast(offset_frame), "_bucket")
+            .select(
+                *order,
+                (F.col("_offset") + F.col("_last") - F.col(copies) + 1).cast("bigint").alias("_from"),
+                (F.col("_offset") + F.col("_last")).cast("bigint").alias("_to"),
+            )
+        )
+
+    def expand(ranges: DataFrame) -> DataFrame:
+        return ranges.select(F.explode(F.sequence("_from", "_to")).alias(id_col), *order)
+
+    # A group of chunk_rows copies or more can only sit in a bucket holding that many rows.
+    hot = [bucket for (bucket, _), rows in zip(offsets, bucket_rows) if rows >= chunk_rows]
+    ranges = id_ranges(with_bucket)
+    if not hot:
+        return expand(ranges).select(id_col, *[c for c in df.columns if c != copies])
+
+    size = F.col("_to") - F.col("_from") + 1
+    small = ranges.where(size < chunk_rows)
+    # Only the hot buckets are numbered again to find their large groups, which are cut into
+    # chunks and spread over tasks before being expanded.
+    large = id_ranges(with_bucket.where(F.col("_bucket").isin(hot))).where(size >= chunk_rows)
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_to") - F.col("_from")) / chunk_rows)))
+    pieces = (
+        large.select(*order, "_from", "_to", chunk.alias("_chunk"))
+        .select(
+            *order,
+            (F.col("_from") + F.col("_chunk") * chunk_rows).alias("_from"),
+            F.least(F.col("_from") + (F.col("_chunk") + 1) * chunk_rows - 1, F.col("_to")).alias("_to"),
+        )
+        .repartition(max(len(offsets), 1), "_from")
     )
+    return expand(small.unionByName(pieces)).select(id_col, *[c for c in df.columns if c != copies])

@@ -153,13 +153,18 @@ def fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return _finish_fact(p.join(c, "artist", "inner"))
 
 
-def number_fact(rows: DataFrame, lead_weights: DataFrame | None = None) -> DataFrame:
+def number_fact(
+    rows: DataFrame, lead_weights: DataFrame | None = None, copies: str | None = None
+) -> DataFrame:
     """Add songplay_id: dense from 1 by start_time, then every other column, NULLs last.
 
     `lead_weights` (start_time, weight) may state the rows per instant more
-    cheaply than the rows themselves.
+    cheaply than the rows themselves; `copies` names a column saying how
+    many identical rows each row stands for.
     """
-    return with_dense_ids(rows, "songplay_id", FACT_COLUMNS, lead_weights).select(*SONGPLAYS.columns)
+    return with_dense_ids(rows, "songplay_id", FACT_COLUMNS, lead_weights, copies=copies).select(
+        *SONGPLAYS.columns
+    )
 
 
 def fact_rows_per_instant(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -177,13 +182,38 @@ def fact_rows_per_instant(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def distinct_fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct songplays rows with `_copies`, the number of identical fact rows each stands for.
+
+    Identical plays and identical catalog records are counted on their own
+    (both counts combine map-side) before the join, so a row's copies are
+    the product of the two counts and repeated rows are never shuffled one
+    by one.
+    """
+    p = _play_columns(eligible_plays(log)).drop("song")
+    play_groups = p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("_plays"))
+    record_groups = (
+        catalog.select(F.col("artist_name").alias("artist"), "song_id", "artist_id")
+        .where(F.col("artist").isNotNull())
+        .groupBy("artist", "song_id", "artist_id")
+        .agg(F.count(F.lit(1)).alias("_records"))
+    )
+    joined = play_groups.join(record_groups, "artist", "inner")
+    st = F.col("start_time")
+    return joined.withColumns(
+        {"year": F.year(st), "month": F.month(st), "_copies": F.col("_plays") * F.col("_records")}
+    ).select(*FACT_COLUMNS, "_copies")
+
+
 def songplays_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The songplays fact table with dense surrogate keys.
 
-    The ids are placed from per-instant counts of weighted plays, so the
+    The ids are placed from per-instant counts of weighted plays, and the
     fanned-out rows are built once, in the final numbered pass.
     """
-    return number_fact(fact_rows(log, catalog), fact_rows_per_instant(log, catalog))
+    return number_fact(
+        distinct_fact_rows(log, catalog), fact_rows_per_instant(log, catalog), copies="_copies"
+    )
 
 
 def song_per_artist_title(catalog: DataFrame) -> DataFrame:
