@@ -193,16 +193,9 @@ def month_slice(frame: DataFrame, year: int, from_month: int) -> DataFrame:
 
 def songplays_from_october(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored songplays rows of 2018 from October on, reading only those partitions."""
-    prepare(spark)
-    root = job_root(spark, data_dir, "songplays_from_october")
-    fact = star.songplays_fact(read_events(spark, data_dir), read_catalog(spark, data_dir))
-    write_star(fact, root, "songplays", ranged=True)
-    return month_slice(read_star(spark, root, "songplays"), 2018, 10)
+    return month_slice(read_star(spark, stored_star_root(spark, data_dir), "songplays"), 2018, 10)
 
 
 def time_from_october(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored time rows of 2018 from October on, reading only those partitions."""
-    prepare(spark)
-    root = job_root(spark, data_dir, "time_from_october")
-    write_star(star.time_dimension(read_events(spark, data_dir)), root, "time")
-    return month_slice(read_star(spark, root, "time"), 2018, 10)
+    return month_slice(read_star(spark, stored_star_root(spark, data_dir), "time"), 2018, 10)
