@@ -1,0 +1 @@
+"""Native column expressions and SQL functions shared by every job."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: star builders, ids, reports, quality, versioned tables."""

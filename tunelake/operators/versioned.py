@@ -22,9 +22,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunelake.functions.expressions import all_filled
 from tunelake.operators.dedupe import newest_per_key
+from tunelake.sources.markers import has_subfolders
 
 VERSION = ["loaded_at", "track_path"]
 
@@ -101,13 +103,9 @@ class VersionedTable:
         schema = self.spark.read.parquet(f"{self.root}/base").select(*self.columns).schema
         parts = [self.spark.read.schema(schema).parquet(f"{self.root}/base").select(*self.columns)]
         changes = f"{self.root}/changes"
-        try:
-            stored = self.spark.read.parquet(changes)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            stored = None
-        if stored is not None:
+        if has_subfolders(self.spark, changes):
+            with_batch = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
+            stored = self.spark.read.schema(with_batch).option("basePath", changes).parquet(changes)
             if skip_batch is not None:
                 stored = stored.where(F.col("batch") != skip_batch)
             parts.append(stored.select(*[stored[c].cast(schema[c].dataType) for c in self.columns]))

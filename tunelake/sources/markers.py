@@ -42,6 +42,18 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p))
+
+
+def has_subfolders(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds at least one folder (a partitioned table with data)."""
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p)) and any(s.isDirectory() for s in fs.listStatus(p))
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files in a folder (empty when the folder does not exist)."""
     p, fs = _path(spark, folder)

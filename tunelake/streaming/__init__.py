@@ -1,0 +1 @@
+"""Structured Streaming over landing log files, with checkpointed, exactly-once sinks."""
