@@ -136,6 +136,7 @@ class TableContract:
 
     @property
     def columns(self) -> list[str]:
+        """Column names in declared order."""
         return [f.name for f in self.schema.fields]
 
 

@@ -106,6 +106,7 @@ def users_dimension(log: DataFrame) -> DataFrame:
 
 
 def with_calendar(df: DataFrame, ts_col: str = "start_time") -> DataFrame:
+    """Add the time dimension's calendar parts of a timestamp column."""
     return df.withColumns(calendar_parts(ts_col))
 
 
@@ -223,6 +224,7 @@ def song_per_artist_title(catalog: DataFrame) -> DataFrame:
 
 
 def by_song_rows(log: DataFrame, catalog: DataFrame, how: str) -> DataFrame:
+    """Eligible plays joined ('inner' or 'left') to one catalog song per (artist, title), without ids."""
     p = _play_columns(eligible_plays(log))
     c = song_per_artist_title(catalog).select(
         F.col("artist_name").alias("artist"), F.col("title").alias("song"), "song_id", "artist_id"

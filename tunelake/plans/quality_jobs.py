@@ -91,21 +91,25 @@ def contract_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def catalog_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two commonest values of song_id, title, artist_id and artist_name in the catalog."""
     prepare(spark)
     return catalog_frequent(read_catalog(spark, data_dir))
 
 
 def play_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five commonest user ids, levels and play times (UTC, milliseconds) among plays."""
     prepare(spark)
     return play_frequent(read_events(spark, data_dir))
 
 
 def blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank, blank and NULL counts of four catalog and two play text columns."""
     prepare(spark)
     return blank_counts(read_events(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present and missing values of the play time and of the star tables' required columns."""
     prepare(spark)
     return null_counts(read_events(spark, data_dir), read_catalog(spark, data_dir))
 
@@ -117,21 +121,25 @@ def check_star_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read from the log and the plays among them."""
     prepare(spark)
     return quality.ingest_counts(read_events(spark, data_dir))
 
 
 def play_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per level, NULL and '' as their own values, plus a grand-total row."""
     prepare(spark)
     return quality.level_cube(star.plays(read_events(spark, data_dir)))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines and lines repeating an identical line."""
     prepare(spark)
     return quality.duplicate_lines(read_events(spark, data_dir))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines, lines from before the file's date and the largest lag in days."""
     prepare(spark)
     return quality.late_lines(read_events(spark, data_dir))
 
@@ -170,12 +178,14 @@ def validate_events(spark: SparkSession, log: DataFrame, out_root: str) -> DataF
 
 
 def validate_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts of catalog validation; quarantined records are stored with their outcome."""
     prepare(spark)
     root = job_root(spark, data_dir, "validate_catalog_records")
     return validate_catalog(spark, read_catalog(spark, data_dir), root)
 
 
 def validate_and_quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts of log-line validation; lines are stored split by outcome."""
     prepare(spark)
     root = job_root(spark, data_dir, "validate_and_quarantine_events")
     return validate_events(spark, read_events(spark, data_dir), root)

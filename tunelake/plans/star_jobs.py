@@ -82,6 +82,7 @@ def built_star_root(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Fingerprint of the landed catalog and log files (names, sizes, modification times)."""
     base = data_dir.rstrip("/")
     return files_fingerprint(spark, [f"{base}/song_records.parquet", f"{base}/listen_events.parquet"])
 

@@ -21,20 +21,24 @@ ARTIST_PAYLOAD = ["artist_name", "artist_location", "artist_latitude", "artist_l
 
 
 def songs_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The merge-on-read songs table under `root`, partitioned by year and artist_id."""
     return VersionedTable(
         spark, root, "song_id", SONG_PAYLOAD, ["song_id", "title", "artist_id"], partition_by=("year", "artist_id")
     )
 
 
 def artists_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The merge-on-read artists table under `root`."""
     return VersionedTable(spark, root, "artist_id", ARTIST_PAYLOAD, ["artist_id", "artist_name"])
 
 
 def songs_view(table: VersionedTable) -> DataFrame:
+    """Current songs in the songs table's columns."""
     return table.current().select(*SONGS.columns)
 
 
 def artists_view(table: VersionedTable) -> DataFrame:
+    """Current artists in the artists table's columns."""
     return table.current().select(
         "artist_id",
         F.col("artist_name").alias("name"),

@@ -21,14 +21,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed song catalog, one row per track file."""
     return read_input(spark, data_dir, "song_records")
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed catalog re-deliveries, each with its delivery time."""
     return read_input(spark, data_dir, "catalog_updates")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed event log, one row per log line."""
     return read_input(spark, data_dir, "listen_events")
 
 
