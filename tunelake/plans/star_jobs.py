@@ -9,6 +9,8 @@ keep their outputs under the session's shared folder (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,25 @@ def build_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame
     }
 
 
-def store_star_tables(tables: dict[str, DataFrame], star_root: str) -> None:
-    """Write each table with its contract's layout, replacing earlier copies."""
-    for contract in STAR_TABLES:
+def store_star_tables(tables: dict[str, DataFrame], star_root: str, concurrent: bool = True) -> None:
+    """Write each table with its contract's layout, replacing earlier copies.
+
+    The five writes are independent Spark jobs; submitted together they
+    share the cluster, so small stages (one users writer, the artists table)
+    run beside the large ones instead of leaving cores idle.  Any failed
+    write fails the whole call.
+    """
+    def store(contract) -> None:
         write_star(tables[contract.name], star_root, contract.name, ranged=contract.name == "songplays")
 
+    if not concurrent:
+        for contract in STAR_TABLES:
+            store(contract)
+        return
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        for future in [pool.submit(store, contract) for contract in STAR_TABLES]:
+            future.result()
+
 
 def star_row_counts(spark: SparkSession, star_root: str) -> DataFrame:
     """Rows of each stored table as read back, one row per table in build order."""
