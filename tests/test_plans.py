@@ -53,11 +53,11 @@ def test_month_slice_prunes_partitions(spark, sf_small):
     assert "PartitionFilters: [isnotnull(year" in text and "(month#" in text and ">= 10)" in text
 
 
-def test_fact_ids_come_from_bucketed_windows(spark, sf_small):
+def test_fact_ids_come_from_grouped_windows(spark, sf_small):
     fact = star.songplays_fact(read_events(spark, sf_small), read_catalog(spark, sf_small))
     text = plan_text(fact)
     windows = [line for line in text.splitlines() if "windowspecdefinition(" in line]
-    assert windows and all("windowspecdefinition(_bucket" in w for w in windows)
+    assert windows and all("windowspecdefinition(_group" in w for w in windows)
     assert not any(node in text for node in PYTHON_NODES)
 
 

@@ -2,15 +2,17 @@
 
 A row_number() over an unpartitioned window runs in a single task.  Here the
 rows are cut into contiguous ranges ("buckets") of the leading order column
-at approximate quantiles, and a row's id is
+at approximate quantiles; consecutive buckets are merged into groups of
+about equal size, and a row's id is
 
-    (rows in all earlier buckets) + (its row_number inside its bucket).
+    (rows in all earlier groups) + (its position inside its group).
 
-Each bucket is numbered by one task of a window partitioned by bucket; the
+Each group is numbered by one task of a window partitioned by group; the
 only unpartitioned data is one count per bucket, bounded by the bucket
-count, never by the data.  Rows equal on the leading column always share a
-bucket, so the ids equal a global row_number whatever the quantiles turn
-out to be: the quantiles only balance the work.
+count (the shuffle-partition setting), never by the data.  Rows equal on
+the leading column always share a bucket, so the ids equal a global
+row_number whatever the quantiles turn out to be: the quantiles and groups
+only balance the work.
 
 Bucket counts can come from a smaller frame than the rows themselves: a
 frame of (lead value, weight) pairs whose weights sum, per lead value, to
@@ -55,6 +57,7 @@ def with_dense_ids(
     num_buckets: int | None = None,
     copies: str | None = None,
     chunk_rows: int = 1 << 22,
+    group_rows: int = 1 << 22,
 ) -> DataFrame:
     """Prepend `id_col` numbering rows densely from 1 by `order` ascending, NULLs last.
 
@@ -90,26 +93,38 @@ def with_dense_ids(
     splits = [float("-inf")] + (sorted(set(cuts)) or [0.0]) + [float("inf")]
 
     # One count per bucket: bounded by the bucket count, whatever the data size.
-    per_bucket = _bucketize(values, splits).groupBy("_bucket").agg(F.sum("weight").alias("_rows")).collect()
-    offsets, bucket_rows, running = [], [], 0
-    for row in sorted(per_bucket, key=lambda r: r["_bucket"]):
-        offsets.append((int(row["_bucket"]), running))
-        bucket_rows.append(int(row["_rows"]))
-        running += int(row["_rows"])
-    offset_frame = spark.createDataFrame(offsets, "_bucket int, _offset long")
+    per_bucket = sorted(
+        (int(r["_bucket"]), int(r["_rows"]))
+        for r in _bucketize(values, splits).groupBy("_bucket").agg(F.sum("weight").alias("_rows")).collect()
+    )
+    # Consecutive buckets merge into groups of about equal rows: as many groups as cores, or more
+    # when the data needs them (about group_rows each), never more than the buckets.
+    total = sum(rows for _, rows in per_bucket)
+    wanted = min(len(per_bucket), max(spark.sparkContext.defaultParallelism, -(-total // group_rows)))
+    target = max(1, -(-total // max(wanted, 1)))
+    mapping, group_rows_seen, group, group_offset, running = [], [], 0, 0, 0
+    for bucket, rows in per_bucket:
+        if running > group_offset and running - group_offset + rows > target:
+            group_rows_seen.append(running - group_offset)
+            group, group_offset = group + 1, running
+        mapping.append((bucket, group, group_offset))
+        running += rows
+    if per_bucket:
+        group_rows_seen.append(running - group_offset)
+    groups = max(len(group_rows_seen), 1)
+    offset_frame = spark.createDataFrame(mapping, "_bucket int, _group int, _offset long")
 
     with_bucket = _bucketize(df.withColumn("_lead", _lead_as_double(df, lead)), splits)
     within = (
-        Window.partitionBy("_bucket")
+        Window.partitionBy("_group")
         .orderBy(*[F.asc_nulls_last(c) for c in order])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
     def id_ranges(rows: DataFrame) -> DataFrame:
-        spread = rows.repartition(max(len(offsets), 1), "_bucket")
+        spread = rows.join(F.broadcast(offset_frame), "_bucket").repartition(groups, "_group")
         return (
             spread.withColumn("_last", F.sum(copies).over(within))
-            .join(F.broadcast(offset_frame), "_bucket")
             .select(
                 *order,
                 (F.col("_offset") + F.col("_last") - F.col(copies) + 1).cast("bigint").alias("_from"),
@@ -120,8 +135,8 @@ def with_dense_ids(
     def expand(ranges: DataFrame) -> DataFrame:
         return ranges.select(F.explode(F.sequence("_from", "_to")).alias(id_col), *order)
 
-    # A group of chunk_rows copies or more can only sit in a bucket holding that many rows.
-    hot = [bucket for (bucket, _), rows in zip(offsets, bucket_rows) if rows >= chunk_rows]
+    # A group of chunk_rows copies or more can only sit in a group holding that many rows.
+    hot = [g for g, rows in enumerate(group_rows_seen) if rows >= chunk_rows]
     ranges = id_ranges(with_bucket)
     if not hot:
         return expand(ranges).select(id_col, *[c for c in df.columns if c != copies])
@@ -130,7 +145,8 @@ def with_dense_ids(
     small = ranges.where(size < chunk_rows)
     # Only the hot buckets are numbered again to find their large groups, which are cut into
     # chunks and spread over tasks before being expanded.
-    large = id_ranges(with_bucket.where(F.col("_bucket").isin(hot))).where(size >= chunk_rows)
+    hot_buckets = [bucket for bucket, g, _ in mapping if g in hot]
+    large = id_ranges(with_bucket.where(F.col("_bucket").isin(hot_buckets))).where(size >= chunk_rows)
     chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_to") - F.col("_from")) / chunk_rows)))
     pieces = (
         large.select(*order, "_from", "_to", chunk.alias("_chunk"))
@@ -139,6 +155,6 @@ def with_dense_ids(
             (F.col("_from") + F.col("_chunk") * chunk_rows).alias("_from"),
             F.least(F.col("_from") + (F.col("_chunk") + 1) * chunk_rows - 1, F.col("_to")).alias("_to"),
         )
-        .repartition(max(len(offsets), 1), "_from")
+        .repartition(groups, "_from")
     )
     return expand(small.unionByName(pieces)).select(id_col, *[c for c in df.columns if c != copies])
