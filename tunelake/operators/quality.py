@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunelake.contracts import LOG_FIELDS, TableContract
 from tunelake.functions.expressions import (
@@ -205,12 +206,23 @@ def level_cube(plays: DataFrame) -> DataFrame:
 
 
 def approx_cardinality(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of every column from HyperLogLog++ sketches, one pass."""
-    cols = df.columns
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-    pairs = [(c, F.col(c)) for c in cols]
-    return wide.select(_rows_from_pairs(pairs, ["column", "distinct"])).select(
-        F.lit(table).alias("table"), "column", F.col("distinct").cast("bigint")
+    """Estimated distinct non-NULL values of every column from HyperLogLog++ sketches, one pass.
+
+    Columns are unpivoted to (column, value) and sketched per column key:
+    one narrow keyed aggregate that combines map-side, instead of one very
+    wide aggregate holding a large sketch per column.  Values are compared
+    as text; floating-point values are normalised first so -0.0 and 0.0
+    count as one value.
+    """
+    values = []
+    for f in df.schema.fields:
+        value = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            value = value.cast("double") + F.lit(0.0)
+        values.append(F.struct(F.lit(f.name).alias("column"), value.cast("string").alias("value")))
+    long = df.select(F.explode(F.array(*values)).alias("cv")).select("cv.column", "cv.value")
+    return long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct")).select(
+        F.lit(table).alias("table"), "column", "distinct"
     )
 
 
