@@ -232,14 +232,26 @@ def by_song_rows(log: DataFrame, catalog: DataFrame, how: str) -> DataFrame:
     return _finish_fact(p.join(c, ["artist", "song"], how))
 
 
+def _instants(plays_df: DataFrame, weight=None) -> DataFrame:
+    """(start_time, weight) per play: the output rows each play stands for, for placing ids."""
+    return plays_df.select(
+        event_time("ts").alias("start_time"),
+        (weight if weight is not None else F.lit(1).cast("bigint")).alias("weight"),
+    )
+
+
 def songplays_by_song(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact variant: each eligible play matched on artist and title to at most one song."""
-    return number_fact(by_song_rows(log, catalog, "inner"))
+    keys = song_per_artist_title(catalog).select(
+        F.col("artist_name").alias("artist"), F.col("title").alias("song")
+    )
+    matched = eligible_plays(log).join(keys, ["artist", "song"], "left_semi")
+    return number_fact(by_song_rows(log, catalog, "inner"), _instants(matched))
 
 
 def songplays_keep_unmatched(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact variant with exactly one row per eligible play; unmatched plays get NULL ids."""
-    return number_fact(by_song_rows(log, catalog, "left"))
+    return number_fact(by_song_rows(log, catalog, "left"), _instants(eligible_plays(log)))
 
 
 def strict_fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -252,7 +264,10 @@ def strict_fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def strict_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact with every declared required-field test applied, renumbered densely."""
-    return number_fact(strict_fact_rows(log, catalog))
+    strict_log = log.where(
+        is_filled("userId") & parse_user_id("userId").isNotNull() & is_filled("level")
+    )
+    return number_fact(strict_fact_rows(log, catalog), fact_rows_per_instant(strict_log, catalog))
 
 
 def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
