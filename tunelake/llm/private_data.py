@@ -108,25 +108,29 @@ def disclosing_terms(docs: DataFrame, around: DataFrame) -> DataFrame:
         "joint-terms",
     )
     holders = around.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    together = around.select("entity", "doc_id", F.explode(_words(F.col("around"))).alias("term")).join(
-        joint.select("entity", "term"), ["entity", "term"]
-    )
+    near = around.select("entity", "doc_id", F.explode(_words(F.col("around"))).alias("term"))
+    together = near.join(joint.select("entity", "term"), ["entity", "term"])
     together = together.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("with_both"))
+    total = F.lit(float(max(docs.count(), 1)))
+    own = F.log(total / F.col("with_entity"))
+
+    def discloses(with_term: str) -> Column:
+        shared = F.log(F.col("with_both") * total / (F.col(with_term) * F.col("with_entity")))
+        return (own > 0) & (shared >= DISCLOSURE * own)
+
+    # A term occurs at least where it is near an entity.  That rules out common words
+    # before the whole corpus is searched for the rest.
+    near_any = near.groupBy("term").agg(F.count_distinct("doc_id").alias("least_with_term"))
+    possible = stored(
+        together.join(holders, "entity").join(near_any, "term").where(discloses("least_with_term")), "possible-terms"
+    )
     everywhere = (
         docs.select(F.explode(_words(F.lower("text"))).alias("term"))
-        .join(joint.select("term").distinct(), "term")
+        .join(possible.select("term").distinct(), "term")
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    total = F.lit(float(max(docs.count(), 1)))
-    shared = F.log(F.col("with_both") * total / (F.col("with_term") * F.col("with_entity")))
-    own = F.log(total / F.col("with_entity"))
-    return (
-        together.join(holders, "entity")
-        .join(everywhere, "term")
-        .where((own > 0) & (shared >= DISCLOSURE * own))
-        .select("entity", "term")
-    )
+    return possible.join(everywhere, "term").where(discloses("with_term")).select("entity", "term")
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
