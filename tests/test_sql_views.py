@@ -1,11 +1,12 @@
-"""The reports written as Spark SQL over stored star views equal the DataFrame reports."""
+"""SQL over the stored star tables sees their rows and the half-hour function."""
 
 from __future__ import annotations
 
 import pytest
 
+from support import normalised_rows
 from tunelake.functions import sql_functions as sf
-from tunelake.operators import reports
+from tunelake.functions.expressions import half_hour
 from tunelake.plans.star_jobs import built_star_root
 from tunelake.sources.tables import read_star
 
@@ -15,18 +16,10 @@ def star_root(spark, sf_small):
     return built_star_root(spark, sf_small, "sql_views_test")
 
 
-def test_sql_reports_equal_dataframe_reports(spark, star_root):
-    fact = read_star(spark, star_root, "songplays")
-    songs = read_star(spark, star_root, "songs")
-    weighted = reports.fact_as_weighted(fact)
-    cases = [
-        (sf.BUSIEST_DAYS_SPARK_SQL, reports.busiest_days(weighted)),
-        (sf.BUSIEST_PERIODS_SPARK_SQL, reports.busiest_periods(weighted)),
-        (sf.TOP_SONGS_SPARK_SQL, reports.top_songs_from_fact(fact, songs)),
-    ]
-    for query, frame in cases:
-        got = [tuple(r) for r in sf.sql_over_views(spark, star_root, query).collect()]
-        assert got == [tuple(r) for r in frame.collect()]
+def test_sql_over_stored_tables(spark, star_root):
+    found = sf.sql_over_views(spark, star_root, "SELECT half_hour(start_time), user_id FROM songplays")
+    times = read_star(spark, star_root, "songplays").select(half_hour("start_time"), "user_id")
+    assert normalised_rows(found.collect()) == normalised_rows(times.collect())
 
 
 def test_half_hour_sql_function(spark):

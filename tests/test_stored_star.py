@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from pathlib import Path
 
@@ -14,7 +15,9 @@ from tunelake.plans.report_sql import BUSIEST_DAYS_SQL
 
 def test_reports_follow_changed_inputs(spark, sf_small, scratch_dir):
     data = scratch_dir + "/inputs"
-    shutil.copytree(sf_small, data, copy_function=shutil.copyfile)
+    os.makedirs(data)
+    for name in ("song_records", "catalog_updates", "listen_events"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{data}/{name}.parquet")
     star_jobs.build_star_schema(spark, data).collect()
     first = star_jobs.stored_star_root(spark, data)
     assert first == star_jobs.etl_star_root(spark, data)

@@ -6,7 +6,6 @@ import pytest
 
 from support import assert_same_rows, normalised_rows
 from tunelake.plans import upsert_jobs, upsert_sql
-from tunelake.session import job_root
 from tunelake.sources.tables import read_updates
 
 
@@ -23,7 +22,7 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 def test_reapplying_updates_changes_nothing(spark, odd_dir):
     first = normalised_rows(upsert_jobs.catalog_upsert(spark, odd_dir).collect())
-    table = upsert_jobs.songs_table(spark, job_root(spark, odd_dir, "catalog_upsert"))
+    table = upsert_jobs.songs_table(spark, upsert_jobs.merge_root(spark, odd_dir, "catalog_upsert"))
     table.apply(read_updates(spark, odd_dir))
     table.apply(read_updates(spark, odd_dir))
     assert normalised_rows(upsert_jobs.songs_view(table).collect()) == first

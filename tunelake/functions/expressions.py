@@ -59,9 +59,9 @@ def not_play(page: str | Column = "page") -> Column:
 
 
 def parse_user_id(c: str | Column = "userId") -> Column:
-    """Decimal text to bigint: '07' gives 7, anything but digits or an overflow gives NULL."""
+    """Decimal text to bigint: '07' gives 7, anything but digits (a sign, a line break) or an overflow gives NULL."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def event_time(ts_millis: str | Column = "ts") -> Column:

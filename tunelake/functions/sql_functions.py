@@ -39,34 +39,3 @@ def sql_over_views(spark: SparkSession, star_root: str, query: str, prefix: str
     register_sql_functions(spark)
     register_star_views(spark, star_root, prefix)
     return spark.sql(query)
-
-
-# The three business questions as Spark SQL over the star views.
-BUSIEST_DAYS_SPARK_SQL = """
-SELECT date_format(start_time, 'EEEE') AS day, count(*) AS count
-FROM songplays
-WHERE session_id NOT IN ('NONE', 'Adjustment')
-GROUP BY 1
-ORDER BY count DESC, day
-"""
-
-BUSIEST_PERIODS_SPARK_SQL = """
-WITH per_period AS (
-  SELECT half_hour(start_time) AS period, count(*) AS count
-  FROM songplays
-  WHERE user_id IS NOT NULL
-  GROUP BY 1
-)
-SELECT period, count FROM per_period
-WHERE period BETWEEN '05:00' AND '23:59'
-ORDER BY period
-"""
-
-TOP_SONGS_SPARK_SQL = """
-SELECT s.title, count(*) AS count
-FROM songplays p JOIN songs s ON s.song_id = p.song_id
-WHERE p.song_id NOT IN ('NONE', 'Adjustment')
-GROUP BY s.title
-ORDER BY count DESC, title
-LIMIT 10
-"""

@@ -9,7 +9,7 @@ about equal size, and a row's id is
 
 Each group is numbered by one task of a window partitioned by group; the
 only unpartitioned data is one count per bucket, bounded by the bucket
-count (the shuffle-partition setting), never by the data.  Rows equal on
+count (the shuffle-partition setting, or more for a table of many groups).  Rows equal on
 the leading column always share a bucket, so the ids equal a global
 row_number whatever the quantiles turn out to be: the quantiles and groups
 only balance the work.
@@ -79,13 +79,16 @@ def with_dense_ids(
     """
     spark = df.sparkSession
     lead = order[0]
-    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if copies is None:
         df = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_copies"))
         copies = "_copies"
     if lead_weights is None:
         lead_weights = df.select(lead, F.col(copies).cast("bigint").alias("weight"))
 
+    buckets = num_buckets
+    if buckets is None:
+        rows = lead_weights.agg(F.sum("weight")).first()[0] or 0
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // group_rows))
     values = lead_weights.select(_lead_as_double(lead_weights, lead).alias("_lead"), "weight")
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = values.where(~F.isnan("_lead")).approxQuantile("_lead", probabilities, 1.0 / (4 * buckets))
@@ -122,7 +125,7 @@ def with_dense_ids(
     )
 
     def id_ranges(rows: DataFrame) -> DataFrame:
-        spread = rows.join(F.broadcast(offset_frame), "_bucket").repartition(groups, "_group")
+        spread = rows.join(F.broadcast(offset_frame), "_bucket").repartitionById(groups, "_group")
         return (
             spread.withColumn("_last", F.sum(copies).over(within))
             .select(
@@ -143,10 +146,9 @@ def with_dense_ids(
 
     size = F.col("_to") - F.col("_from") + 1
     small = ranges.where(size < chunk_rows)
-    # Only the hot buckets are numbered again to find their large groups, which are cut into
-    # chunks and spread over tasks before being expanded.
-    hot_buckets = [bucket for bucket, g, _ in mapping if g in hot]
-    large = id_ranges(with_bucket.where(F.col("_bucket").isin(hot_buckets))).where(size >= chunk_rows)
+    # Large groups are cut into chunks and spread over tasks before being expanded.  Both parts
+    # read the same numbered rows, whose shuffle is done once.
+    large = ranges.where(size >= chunk_rows)
     chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_to") - F.col("_from")) / chunk_rows)))
     pieces = (
         large.select(*order, "_from", "_to", chunk.alias("_chunk"))

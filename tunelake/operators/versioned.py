@@ -74,6 +74,7 @@ class VersionedTable:
         key: str,
         payload: Sequence[str],
         required: Sequence[str],
+        types: T.StructType,
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -83,6 +84,7 @@ class VersionedTable:
         self.required = list(required)
         self.partition_by = list(partition_by)
         self.columns = [key, *self.payload, *VERSION]
+        self.schema = T.StructType([types[c] for c in self.columns])
 
     def _write(self, df: DataFrame, path: str) -> None:
         df = df.select(*self.columns)
@@ -100,7 +102,7 @@ class VersionedTable:
         self._write(base, f"{self.root}/base")
 
     def _stored(self, skip_batch: str | None = None) -> DataFrame:
-        schema = self.spark.read.parquet(f"{self.root}/base").select(*self.columns).schema
+        schema = self.schema
         parts = [self.spark.read.schema(schema).parquet(f"{self.root}/base").select(*self.columns)]
         changes = f"{self.root}/changes"
         if has_subfolders(self.spark, changes):

@@ -173,7 +173,7 @@ def validate_events(spark: SparkSession, log: DataFrame, out_root: str) -> DataF
     tagged = log.withColumn("outcome", quality.event_outcome())
     path = f"{out_root}/lines"
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
     return quality.outcome_counts(stored)
 
 

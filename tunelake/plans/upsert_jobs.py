@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.contracts import ARTISTS, SONGS
+from tunelake.contracts import ARTISTS, INPUT_SCHEMAS, SONGS
 from tunelake.operators.versioned import VersionedTable
-from tunelake.session import job_root, prepare
+from tunelake.session import prepare
+from tunelake.sources.markers import input_job_root
 from tunelake.sources.tables import read_catalog, read_updates
 
 SONG_PAYLOAD = ["title", "artist_id", "year", "duration"]
@@ -23,13 +24,26 @@ ARTIST_PAYLOAD = ["artist_name", "artist_location", "artist_latitude", "artist_l
 def songs_table(spark: SparkSession, root: str) -> VersionedTable:
     """The merge-on-read songs table under `root`, partitioned by year and artist_id."""
     return VersionedTable(
-        spark, root, "song_id", SONG_PAYLOAD, ["song_id", "title", "artist_id"], partition_by=("year", "artist_id")
+        spark,
+        root,
+        "song_id",
+        SONG_PAYLOAD,
+        ["song_id", "title", "artist_id"],
+        INPUT_SCHEMAS["catalog_updates"],
+        partition_by=("year", "artist_id"),
     )
 
 
 def artists_table(spark: SparkSession, root: str) -> VersionedTable:
     """The merge-on-read artists table under `root`."""
-    return VersionedTable(spark, root, "artist_id", ARTIST_PAYLOAD, ["artist_id", "artist_name"])
+    return VersionedTable(
+        spark, root, "artist_id", ARTIST_PAYLOAD, ["artist_id", "artist_name"], INPUT_SCHEMAS["catalog_updates"]
+    )
+
+
+def merge_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder of a merged table; another catalog or other re-deliveries start a new one."""
+    return input_job_root(spark, data_dir, job, ["song_records", "catalog_updates"])
 
 
 def songs_view(table: VersionedTable) -> DataFrame:
@@ -51,7 +65,7 @@ def artists_view(table: VersionedTable) -> DataFrame:
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the songs table from the catalog, merge the re-deliveries, return the current songs."""
     prepare(spark)
-    table = songs_table(spark, job_root(spark, data_dir, "catalog_upsert"))
+    table = songs_table(spark, merge_root(spark, data_dir, "catalog_upsert"))
     table.create(read_catalog(spark, data_dir))
     table.apply(read_updates(spark, data_dir))
     return songs_view(table)
@@ -60,7 +74,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def artists_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the artists table from the catalog, merge the re-deliveries, return the current artists."""
     prepare(spark)
-    table = artists_table(spark, job_root(spark, data_dir, "artists_upsert"))
+    table = artists_table(spark, merge_root(spark, data_dir, "artists_upsert"))
     table.create(read_catalog(spark, data_dir))
     table.apply(read_updates(spark, data_dir))
     return artists_view(table)

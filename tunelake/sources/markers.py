@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from tunelake.session import job_root
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,6 +56,12 @@ def has_subfolders(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and any(s.isDirectory() for s in fs.listStatus(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern."""
+    p, fs = _path(spark, pattern)
+    return [str(s.getPath().toString()) for s in fs.globStatus(p) or []]
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files in a folder (empty when the folder does not exist)."""
     p, fs = _path(spark, folder)
@@ -78,3 +86,13 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for entry in sorted(entries):
             digest.update(entry.encode())
     return digest.hexdigest()
+
+
+def input_job_root(spark: SparkSession, data_dir: str, job: str, tables: list[str]) -> str:
+    """Output folder of a job over the present files of its input tables.
+
+    The same files give the same folder, so a job resumes there; changed inputs
+    start from an empty one.
+    """
+    files = files_fingerprint(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
+    return f"{job_root(spark, data_dir, job)}/inputs-{files[:16]}"

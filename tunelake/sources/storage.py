@@ -15,10 +15,11 @@ Every write replaces the earlier copy of the table and raises on failure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.contracts import STAR_BY_NAME, TableContract
+from tunelake.sources.markers import matching_paths
 from tunelake.sources.tables import star_path
 
 
@@ -66,3 +67,11 @@ def write_star(
         writer = writer.partitionBy(*contract.partition_by)
     writer.parquet(path)
     return path
+
+
+def highest_id(spark: SparkSession, songplays_path: str, last_folder: str) -> int:
+    """The largest songplay_id in the folders year=/month=/`last_folder`; 0 when there are none."""
+    folders = matching_paths(spark, f"{songplays_path}/year=*/month=*/{last_folder}")
+    if not folders:
+        return 0
+    return spark.read.schema("songplay_id long").parquet(*folders).agg(F.max("songplay_id")).first()[0] or 0
