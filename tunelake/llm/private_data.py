@@ -118,14 +118,16 @@ def disclosing_terms(docs: DataFrame, around: DataFrame) -> DataFrame:
         shared = F.log(F.col("with_both") * total / (F.col(with_term) * F.col("with_entity")))
         return (own > 0) & (shared >= DISCLOSURE * own)
 
-    # A term occurs at least where it is near an entity.  That rules out common words
-    # before the whole corpus is searched for the rest.
-    near_any = near.groupBy("term").agg(F.count_distinct("doc_id").alias("least_with_term"))
+    # A term occurs at least in the documents with entities that hold it.  That rules out
+    # common words before the whole corpus is searched for the rest.
+    words = F.explode(_words(F.lower("text"))).alias("term")
+    with_entities = docs.join(around.select("doc_id").distinct(), "doc_id", "left_semi")
+    least = with_entities.select(words).groupBy("term").agg(F.count("*").alias("least_with_term"))
     possible = stored(
-        together.join(holders, "entity").join(near_any, "term").where(discloses("least_with_term")), "possible-terms"
+        together.join(holders, "entity").join(least, "term").where(discloses("least_with_term")), "possible-terms"
     )
     everywhere = (
-        docs.select(F.explode(_words(F.lower("text"))).alias("term"))
+        docs.select(words)
         .join(possible.select("term").distinct(), "term")
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
