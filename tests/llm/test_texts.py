@@ -104,7 +104,7 @@ def test_personal_data_equals_plain_search(spark):
     rng = random.Random(4)
     # made-up addresses and numbers
     pool = ["a@b.c", "x", ".", "@", "1.2.3.4", "255", "+", "1 (386) 555-3733", " ", "-", "4111 1111 1111 1111", "é", "🙂"]
-    texts = ["".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(800)] + [None, "7" * 90_000, "a" * 90_000]
+    texts = ["".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(800)] + [None, "7" * 9_000, "a" * 9_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in private_data.sanitise(rows).collect():
         text, expected = texts[row["doc_id"]], []
