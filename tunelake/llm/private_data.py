@@ -96,8 +96,11 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(text, r"\P{L}+"), lambda word: F.length(word) >= 3))
 
 
-def disclosing_terms(docs: DataFrame, around: DataFrame) -> DataFrame:
-    """(entity, term) for every word that discloses an entity beyond the threshold."""
+def disclosing_terms(docs: DataFrame, found: DataFrame, around: DataFrame) -> DataFrame:
+    """(entity, term) for every word that discloses an entity beyond the threshold.
+
+    `docs` are all documents, `found` those with entities, `around` the neighbourhoods of these.
+    """
     joint = stored(
         around.select("entity", "around")
         .distinct()
@@ -121,8 +124,7 @@ def disclosing_terms(docs: DataFrame, around: DataFrame) -> DataFrame:
     # A term occurs at least in the documents with entities that hold it.  That rules out
     # common words before the whole corpus is searched for the rest.
     words = F.explode(_words(F.lower("text"))).alias("term")
-    with_entities = docs.join(around.select("doc_id").distinct(), "doc_id", "left_semi")
-    least = with_entities.select(words).groupBy("term").agg(F.count("*").alias("least_with_term"))
+    least = found.select(words).groupBy("term").agg(F.count("*").alias("least_with_term"))
     possible = stored(
         together.join(holders, "entity").join(least, "term").where(discloses("least_with_term")), "possible-terms"
     )
@@ -164,8 +166,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
     texts = whole.select("doc_id", F.col("_text").alias("text"))
     any_entity = reduce(lambda a, b: a | b, (F.regexp_like("text", F.lit(p)) for p in PATTERNS.values()))
     found = texts.where(any_entity).withColumn("entities", entity_spans(F.col("text"))).where(F.size("entities") > 0)
+    found = stored(found, "documents-with-entities")
     around = stored(_neighbourhoods(found), "neighbourhoods")
-    terms = disclosing_terms(texts, around)
+    terms = disclosing_terms(texts, found, around)
     per_document = stored(
         around.select("doc_id", "entity")
         .distinct()
