@@ -13,7 +13,9 @@ A table lives under one root:
 The current table is the newest version per key over base and changes,
 ordered by (loaded_at, track_path) with NULL loaded_at oldest.  Applying a
 batch writes only the changed keys, never the whole table, and no folder of
-an earlier run is removed by this code.
+an earlier run is removed by this code.  Compaction folds base and changes
+into the base of a new root; it keeps the version columns, so updates can
+still be merged there in any order.
 """
 
 from __future__ import annotations
@@ -117,8 +119,21 @@ class VersionedTable:
         return out
 
     def current(self) -> DataFrame:
-        """The newest version per key, with version columns."""
-        return newest(self._stored(), self.key, self.payload)
+        """The newest version per key, with version columns; a base without changes is read as it is."""
+        stored = self._stored()
+        if not has_subfolders(self.spark, f"{self.root}/changes"):
+            return stored
+        return newest(stored, self.key, self.payload)
+
+    def compact(self, root: str) -> VersionedTable:
+        """Write the current table as the base of a new table under `root`, with no changes pending."""
+        if root.rstrip("/") == self.root:
+            raise ValueError("a table is compacted into another folder than its own")
+        compacted = VersionedTable(
+            self.spark, root, self.key, self.payload, self.required, self.schema, self.partition_by
+        )
+        compacted._write(self.current(), f"{compacted.root}/base")
+        return compacted
 
     def apply(self, updates: DataFrame) -> str:
         """Merge a batch of newer versions; writes only keys whose newest version changes.

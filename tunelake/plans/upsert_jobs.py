@@ -8,6 +8,8 @@ partitioned by year and artist_id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,29 @@ def artists_view(table: VersionedTable) -> DataFrame:
     ).select(*ARTISTS.columns)
 
 
+def merged_songs(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
+    """The songs table under `root`, built from the catalog, with the re-deliveries merged."""
+    table = songs_table(spark, root)
+    table.create(read_catalog(spark, data_dir))
+    table.apply(read_updates(spark, data_dir))
+    return table
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the songs table from the catalog, merge the re-deliveries, return the current songs."""
     prepare(spark)
-    table = songs_table(spark, merge_root(spark, data_dir, "catalog_upsert"))
-    table.create(read_catalog(spark, data_dir))
-    table.apply(read_updates(spark, data_dir))
-    return songs_view(table)
+    return songs_view(merged_songs(spark, data_dir, merge_root(spark, data_dir, "catalog_upsert")))
+
+
+def songs_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the merged re-deliveries into a new base of the songs table and return the songs read from it alone.
+
+    Each run writes its own base, so readers of an earlier one are not disturbed.
+    """
+    prepare(spark)
+    root = merge_root(spark, data_dir, "songs_compaction")
+    merged = merged_songs(spark, data_dir, f"{root}/merged")
+    return songs_view(merged.compact(f"{root}/compacted-{uuid.uuid4().hex}"))
 
 
 def artists_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
