@@ -3,10 +3,10 @@
 Each half of a vector has its own small codebook, and the pairs of codewords form
 a grid of cells.  Every vector lives in one cell and looks for relatives in the
 cells near it: the distances of its halves to the codewords' regions are two
-sorted sequences, which it walks together from the nearest cell outwards.  A
-cell's distance is a lower bound for everything inside it, so the walk ends, with
-every relative covered, at the first bound beyond the allowed distance.  The exact
-cosine then decides about each candidate.
+sorted sequences, which it walks together from the nearest cell outwards.  The walk
+ends at the distance within which the target share of relatives lies.  Of two cells
+near each other, only the vectors of the lower-numbered one visit the other.  The
+exact cosine then decides about each candidate.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ TRAINING_VECTORS = 20_000
 VECTORS_PER_CELL = 200
 MOST_CODEWORDS = 256
 BLOCK_ROWS = 2000
+TARGET_RECALL = 0.999
 
 
 def _unit_rows(packed) -> np.ndarray:
@@ -79,6 +80,17 @@ def region_bounds(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return home, np.divide(ahead, 2 * gaps, out=np.zeros_like(ahead), where=gaps > 0) ** 2
 
 
+def walking_distance(threshold: float, recall: float, dimension: int) -> float:
+    """Squared distance to a cell at which the walk ends.
+
+    Relatives are at most 2 - 2 * threshold apart (squared).  Only the part of that
+    towards a cell leads into it, and for a difference in no special direction that
+    part follows a beta distribution, whose quantile this takes.  A recall of 1 takes all.
+    """
+    share = 1 - (1 - recall) ** (2 / (dimension - 2)) if dimension > 2 else 1
+    return (2 - 2 * threshold) * share + 1e-9
+
+
 def nearby_cells(x: np.ndarray, books: list[np.ndarray], reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Home cell of each row, then (row, cell) for every cell that may hold a vector within `reach`."""
     half = x.shape[1] // 2
@@ -104,6 +116,8 @@ def _placer(books: list[np.ndarray], reach: float):
             for at in range(0, len(frame), BLOCK_ROWS):
                 part = frame.iloc[at : at + BLOCK_ROWS]
                 home, rows, cells = nearby_cells(_unit_rows(part["vector"]), books, reach)
+                onwards = cells >= home[rows]
+                rows, cells = rows[onwards], cells[onwards]
                 ends = np.searchsorted(np.sort(rows), np.arange(1, len(part)))
                 visits = np.split(cells[np.argsort(rows, kind="stable")], ends)
                 yield part.assign(home=home, visits=visits)
@@ -123,6 +137,9 @@ def _linker(threshold: float):
         own, theirs = visitors["id"].to_numpy(), members["id"].to_numpy()
         linked &= own[:, None] != theirs
         counts = linked @ members["copies"].to_numpy()
+        # vectors of one cell visit each other; one from another cell is not visited back
+        away = linked & visitors["away"].to_numpy()[:, None]
+        member_counts = away.T @ visitors["copies"].to_numpy()
         # smallest id that each row reaches by links within the block
         far = np.iinfo(np.int64).max
         lows, highs = own, theirs
@@ -135,7 +152,7 @@ def _linker(threshold: float):
         found = pd.DataFrame(
             {
                 "id": np.concatenate([own, theirs]),
-                "links": np.concatenate([counts, np.zeros(len(theirs), np.int64)]),
+                "links": np.concatenate([counts, member_counts]),
                 "relative": np.concatenate([lows, highs]),
             }
         )
@@ -146,8 +163,12 @@ def _linker(threshold: float):
 
 def _blocks(placed: DataFrame) -> DataFrame:
     """Rows dealt into blocks of bounded size: a part of a cell's members against a part of its visitors."""
-    members = placed.select("id", "vector", "copies", F.col("home").alias("cell"), F.lit(True).alias("member"))
-    visitors = placed.select("id", "vector", "copies", F.explode("visits").alias("cell"), F.lit(False).alias("member"))
+    members = placed.select(
+        "id", "vector", "copies", F.col("home").alias("cell"), F.lit(True).alias("member"), F.lit(False).alias("away")
+    )
+    visitors = placed.select(
+        "id", "vector", "copies", "home", F.explode("visits").alias("cell"), F.lit(False).alias("member")
+    ).withColumn("away", F.col("cell") != F.col("home"))
     sizes = (
         placed.select(F.explode("visits").alias("cell"), F.lit(0).alias("home"))
         .union(placed.select("home", F.lit(1)))
@@ -160,7 +181,7 @@ def _blocks(placed: DataFrame) -> DataFrame:
     )
     part = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    columns = ["id", "vector", "copies", "member", "cell"]
+    columns = ["id", "vector", "copies", "member", "away", "cell"]
     # at most one row per cell of the grid, so never more than MOST_CODEWORDS squared
     sizes = F.broadcast(sizes)
     return (
@@ -175,9 +196,13 @@ def _blocks(placed: DataFrame) -> DataFrame:
 
 
 def similar_vectors(
-    vectors: DataFrame, threshold: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    recall: float = TARGET_RECALL,
 ) -> DataFrame:
-    """Link vectors whose cosine is `threshold` or more.
+    """Link vectors whose cosine is `threshold` or more, aiming to find the share `recall` of the links.
 
     Returns (id_column, n_links, component_id, kept), one row per input row: the
     number of other vectors linked directly, the smallest id reachable by links,
@@ -213,7 +238,7 @@ def similar_vectors(
     codewords = int(np.clip(np.ceil(np.sqrt(count / VECTORS_PER_CELL)), 1, MOST_CODEWORDS))
     books = [train_codebook(part, codewords) for part in np.hsplit(points, 2)]
 
-    reach = 2 - 2 * threshold + 1e-9
+    reach = walking_distance(threshold, recall, dimension)
     placed = stored(
         classes.select("id", "vector", "copies").mapInPandas(
             _placer(books, reach), "id long, vector binary, copies long, home int, visits array<int>"
