@@ -85,15 +85,16 @@ def latest_user_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def users_from_latest(latest: DataFrame) -> DataFrame:
-    """Project per-user latest rows to the users table."""
+def users_from_latest(latest: DataFrame, *extra: str) -> DataFrame:
+    """Project per-user latest rows to the users table, with `extra` columns behind."""
     return latest.select(
         parse_user_id("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
-    ).select(*USERS.columns)
+        *extra,
+    ).select(*USERS.columns, *extra)
 
 
 def users_dimension(log: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for sessions, subscription periods and unmatched artists."""
+"""Reference SQL (DuckDB dialect) for sessions, subscription periods, related songs and unmatched artists."""
 
-from tunelake.plans.star_sql import START_TIME_SQL, USER_ID_SQL
+from tunelake.plans.star_sql import SONGPLAYS_BY_SONG_SQL, START_TIME_SQL, USER_ID_SQL
 
 LISTENING_SESSIONS_SQL = f"""
 SELECT {USER_ID_SQL} AS user_id, sessionId AS session_id,
@@ -46,3 +46,19 @@ SELECT artist, any_value(plays) AS plays, min(artist_name) AS suggestion
 FROM missing LEFT JOIN names ON folded = trim(lower(artist)) OR misread = artist
 GROUP BY artist
 """
+
+SONGS_PLAYED_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT user_id, session_id, song_id FROM ({SONGPLAYS_BY_SONG_SQL})
+  WHERE song_id IS NOT NULL AND user_id IS NOT NULL AND session_id NOT IN ('NONE', 'Adjustment')
+), totals AS (SELECT song_id, count(*) AS total FROM held GROUP BY 1
+), pairs AS (
+  SELECT a.song_id, b.song_id AS other_song_id, count(*) AS sessions
+  FROM held a JOIN held b USING (user_id, session_id) WHERE a.song_id <> b.song_id GROUP BY 1, 2
+), scored AS (
+  SELECT p.*, p.sessions / CAST(t.total + o.total - p.sessions AS DOUBLE) AS score
+  FROM pairs p JOIN totals t ON t.song_id = p.song_id JOIN totals o ON o.song_id = p.other_song_id
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY song_id ORDER BY score DESC, sessions DESC, other_song_id) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 10
+"""
