@@ -110,7 +110,10 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
         F.when(resolved, latest.record_id).when(F.col("outcome") == "full", F.col("record_id")).alias("source_id"),
         "outcome",
     )
-    pages = captures.where("status = 200 AND record_id IS NOT NULL").groupBy("record_id").agg(F.max("html").alias("html"))
-    return matched.join(pages.withColumnRenamed("record_id", "source_id"), "source_id", "left").select(
+    # the second key spreads rows without a source over all tasks
+    full = captures.where("status = 200 AND record_id IS NOT NULL").select(F.col("record_id").alias("source_id"), "html")
+    pages = full.groupBy("source_id", F.xxhash64("source_id").alias("spread")).agg(F.max("html").alias("html"))
+    spread = matched.withColumn("spread", F.xxhash64(F.coalesce("source_id", "record_id")))
+    return spread.join(pages, ["source_id", "spread"], "left").select(
         "record_id", "url", "captured_at", "status", "headers", "html", "source_id", "outcome"
     )
