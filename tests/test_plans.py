@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from tunelake.operators import star
+from tunelake.operators import reports, star
 from tunelake.plans import quality_jobs, report_jobs, star_jobs
 from tunelake.sources.tables import read_catalog, read_events
 
@@ -48,6 +48,12 @@ def test_play_filter_and_columns_reach_the_scan(spark, sf_small):
     assert log_scan and "userAgent" not in log_scan[0] and "registration" not in log_scan[0]
 
 
+def test_plays_are_counted_before_they_meet_the_catalog(spark, sf_small):
+    counted = reports.counted_plays(read_events(spark, sf_small), read_catalog(spark, sf_small))
+    optimised = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert optimised.index("Join") < optimised.index("AS plays")
+
+
 def test_month_slice_prunes_partitions(spark, sf_small):
     text = plan_text(star_jobs.time_from_october(spark, sf_small))
     assert "PartitionFilters: [isnotnull(year" in text and "(month#" in text and ">= 10)" in text

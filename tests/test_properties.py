@@ -101,9 +101,9 @@ def test_weighted_reports_equal_fact_reports(spark, songs, plays):
     log, catalog = build(spark, songs, plays)
     fact = star.fact_rows(log, catalog)
     from_fact = reports.fact_as_weighted(fact)
-    weighted = reports.weighted_plays(log, catalog)
-    assert reports.busiest_days(weighted).collect() == reports.busiest_days(from_fact).collect()
-    assert reports.busiest_periods(weighted, lo="00:00").collect() == reports.busiest_periods(from_fact, lo="00:00").collect()
+    for weighted in (reports.weighted_plays(log, catalog), reports.counted_plays(log, catalog)):
+        assert reports.busiest_days(weighted).collect() == reports.busiest_days(from_fact).collect()
+        assert reports.busiest_periods(weighted, lo="00:00").collect() == reports.busiest_periods(from_fact, lo="00:00").collect()
     songs_dim = star.songs_dimension(catalog)
     by_weights = reports.top_titles(reports.title_counts(reports.song_weights(log, catalog), songs_dim)).collect()
     assert by_weights == reports.top_songs_from_fact(fact, songs_dim).collect()

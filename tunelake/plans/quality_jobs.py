@@ -67,15 +67,20 @@ def null_counts(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _weighted_fact_columns(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Eligible plays with the fact columns the null profile reads, weighted by fan-out."""
-    p = star.eligible_plays(log).select(
-        "artist",
-        event_time("ts").alias("start_time"),
-        parse_user_id("userId").alias("user_id"),
-        "level",
-        F.col("sessionId").alias("session_id"),
-    )
-    return p.join(reports.catalog_weights(catalog), "artist", "inner")
+    """Where the fact columns of the null profile are filled (1) or NULL, weighted by fact rows.
+
+    Plays are counted per artist and combination before they meet the catalog.
+    """
+    columns = {
+        "start_time": event_time("ts"),
+        "user_id": parse_user_id("userId"),
+        "level": F.col("level"),
+        "session_id": F.col("sessionId"),
+    }
+    filled = [F.when(value.isNotNull(), F.lit(1)).alias(name) for name, value in columns.items()]
+    counted = star.eligible_plays(log).groupBy("artist", *filled).agg(F.count(F.lit(1)).alias("plays"))
+    joined = counted.join(reports.catalog_weights(catalog), "artist")
+    return joined.withColumn("weight", F.col("plays") * F.col("weight"))
 
 
 def contract_violations(tables: dict[str, DataFrame]) -> DataFrame:

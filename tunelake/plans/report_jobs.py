@@ -19,7 +19,7 @@ from tunelake.sources.tables import read_catalog, read_events, read_star
 
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return reports.weighted_plays(read_events(spark, data_dir), read_catalog(spark, data_dir))
+    return reports.counted_plays(read_events(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def top_songs_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten titles with the most true plays (one catalog song per play)."""
     prepare(spark)
     log, catalog = read_events(spark, data_dir), read_catalog(spark, data_dir)
-    by_song = star.by_song_rows(log, catalog, "inner")
-    return reports.top_songs_from_fact(by_song, star.songs_dimension(catalog))
+    counts = reports.title_counts(reports.song_weights_by_play(log, catalog), star.songs_dimension(catalog))
+    return reports.top_titles(counts)
 
 
 def sessions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
