@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -141,6 +142,20 @@ def test_secrets_of_known_form_and_random_strings(spark):
     assert not any(found[i] for i in range(5 + len(secrets), len(texts)))
 
 
+def test_a_random_string_is_found_alone_and_among_copies(spark):
+    def find(texts):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return [[tuple(s) for s in r["spans"]] for r in secret_scan.find_secrets(rows).orderBy("doc_id").collect()]
+
+    rng = random.Random(10)
+    # made-up keys
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) for _ in range(5)]
+    for key in keys:
+        assert find([f"see {key} now"]) == [[("random", 4, 28)]]
+    words = [f"chapter_{i}_of_the_handbook" for i in range(200)]
+    assert find(keys[:1] * 3000 + keys + words) == [[("random", 0, 24)]] * 3005 + [[]] * 200
+
+
 def test_classifier_on_unseen_texts(spark):
     rng = random.Random(7)
     make = lambda good: " ".join(rng.choices(["the", "of", "cat", "sat"] if good else ["BUY", "NOW", "the", "$$$"], k=30))
