@@ -156,6 +156,25 @@ def test_a_random_string_is_found_alone_and_among_copies(spark):
     assert find(keys[:1] * 3000 + keys + words) == [[("random", 0, 24)]] * 3005 + [[]] * 200
 
 
+@pytest.mark.parametrize("length", [16, 20, 32, 64])
+@pytest.mark.parametrize("symbols", [
+    "0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_lowercase + "234567",
+    string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/", string.ascii_letters,
+])
+def test_random_strings_of_each_encoding_are_found(symbols, length):
+    rng = random.Random(9)
+    # made-up keys
+    keys = ["".join(rng.choices(symbols, k=length)) for _ in range(400)]
+    assert sum(secret_scan.secret_spans(f"a {key} b") != [] for key in keys) >= 0.93 * len(keys)
+
+
+def test_names_and_words_are_no_secrets():
+    names = """internationalization Rechtsschutzversicherung SSL_ERROR_WANT_CONNECT include/linux/kernel_stat 2024-01-05-12-30-45
+    test_names_and_words 1234567890123456789 ConcurrentModificationException archive/2019/05/summer-in-the-city""".split()
+    assert [name for name in names if secret_scan.secret_spans(name)] == []
+
+
 def test_classifier_on_unseen_texts(spark):
     rng = random.Random(7)
     make = lambda good: " ".join(rng.choices(["the", "of", "cat", "sat"] if good else ["BUY", "NOW", "the", "$$$"], k=30))
