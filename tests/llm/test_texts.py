@@ -101,22 +101,69 @@ PLAIN = {
 }
 
 
+def plain_entities(text):
+    found = []
+    for place, (kind, (pattern, valid)) in enumerate(PLAIN.items()):
+        for m in re.finditer(pattern, text or ""):
+            if valid(m[0], re.sub("[^0-9]", "", m[0])):
+                found.append((m.start(), place, kind, m.end()))
+    return found
+
+
+def plain_terms(texts, entities):
+    """Places of disclosing words, from counts over all pairs of words and entities."""
+    words = [{w for w in re.findall(r"[^\W\d_]+", (t or "").lower()) if len(w) >= 3} for t in texts]
+    values = [{t[a:b] for a, _, _, b in found} for t, found in zip(texts, entities)]
+    with_term, with_entity = Counter(w for ws in words for w in ws), Counter(v for vs in values for v in vs)
+    joint = Counter((w, v) for ws, vs in zip(words, values) for w in ws for v in vs)
+    total, places = len(texts), []
+
+    def close(w, v):
+        likely = (joint[w, v] + with_term[w] / total) / (with_entity[v] + 1)
+        return math.log(likely * total / with_term[w]) >= 0.8 * math.log(total / with_entity[v])
+
+    for text, ws, vs, found in zip(texts, words, values, entities):
+        terms = {w for w in ws if any(close(w, v) for v in vs)}
+        places.append([
+            (m.start(), len(PLAIN), "term", m.end()) for m in re.finditer(r"[^\W\d_]+", text or "")
+            if m[0].lower() in terms and not any(a < m.end() and m.start() < b for a, _, _, b in found)
+        ])
+    return places
+
+
 def test_personal_data_equals_plain_search(spark):
     rng = random.Random(4)
     # made-up addresses and numbers
     pool = ["a@b.c", "x", ".", "@", "1.2.3.4", "255", "+", "1 (386) 555-3733", " ", "-", "4111 1111 1111 1111", "é", "🙂"]
-    texts = ["".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(800)] + [None, "7" * 9_000, "a" * 9_000]
+    texts = ["".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(800)] + [None]
+    entities = [plain_entities(text) for text in texts]
+    # the plain search takes long on these; they hold no address and no valid number
+    texts += ["7" * 90_000, "a" * 90_000]
+    entities += [[], []]
+    terms = plain_terms(texts, entities)
+    assert any(terms)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in private_data.sanitise(rows).collect():
-        text, expected = texts[row["doc_id"]], []
-        for place, (kind, (pattern, valid)) in enumerate(PLAIN.items()):
-            for m in re.finditer(pattern, text or ""):
-                if valid(m[0], re.sub("[^0-9]", "", m[0])):
-                    expected.append((m.start(), place, kind, m.end()))
+    found = private_data.sanitise(rows).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        text, expected = texts[row["doc_id"]], entities[row["doc_id"]] + terms[row["doc_id"]]
         assert [(s["kind"], s["start"], s["end"]) for s in row["spans"]] == [(k, a, b) for a, _, k, b in sorted(expected)]
         assert expected or row["text"] == text
 
 
+def test_words_go_with_rare_distant_and_copied_entities(spark):
+    common = " ".join(["the", "committee", "met", "again"] * 50)
+    # made-up names and addresses
+    rows = [(None, f"Quimby wrote. {common} Answer to q1@once.example")]
+    rows += [(7, f"{common} Write to Vanterpool, desk@footer.example")] * 300
+    rows += [(i, common) for i in range(700)]
+    found = private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = Counter(r["text"] for r in found)
+    assert sum(texts.values()) == len(rows) and texts[common] == 700
+    assert not any("Quimby" in t or "Vanterpool" in t or "@" in t for t in texts)
+    assert all(common in t for t in texts)
+
+
 def test_words_that_disclose_an_entity_go(spark):
     fillers = [f"{a}{b}" for a in ("mor", "tel", "san", "vir") for b in ("ga", "do", "li", "na", "pe")]
     # a made-up address that always stands beside the same rare word

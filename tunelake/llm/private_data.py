@@ -4,9 +4,9 @@ Email addresses, IP addresses, card numbers and phone numbers are protected
 entities.  A word can give an entity away without being part of it.  How strongly
 it does is its pointwise mutual information with the entity, as a share of the
 entity's own information: 1 means that the word never occurs without the entity.
-Joint occurrences are counted in the neighbourhood of the entity, equal
-neighbourhoods once, so copies of a text are no evidence; single occurrences are
-counted in all documents.
+Joint and single occurrences are counted over whole documents.  Joint counts are
+smoothed by one more document with average words, so that an entity that occurs
+once discloses itself through rare words only.
 
 Entities are generalised to their kind.  Words above the disclosure threshold are
 removed from the documents that hold the entity.  All of it is DataFrame work.
@@ -35,8 +35,6 @@ PATTERNS = {
 }
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-NEIGHBOURHOOD = 80  # characters on each side
-LEAST_NEIGHBOURHOODS = 3
 DISCLOSURE = 0.8
 
 
@@ -78,63 +76,42 @@ def entity_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _neighbourhoods(found: DataFrame) -> DataFrame:
-    """(entity, doc_id, around) for every entity of every document."""
-    span = F.col("span")
-    before = F.substring("text", F.greatest(span.start - NEIGHBOURHOOD, F.lit(0)) + 1, F.least(span.start, F.lit(NEIGHBOURHOOD)))
-    after = F.substring("text", span.end + 1, F.lit(NEIGHBOURHOOD))
-    # words cut off at the outer ends are not whole words of the text
-    before = F.when(span.start > NEIGHBOURHOOD, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
-    return found.select("doc_id", "text", F.explode("entities").alias("span")).select(
-        "doc_id",
-        F.substring("text", span.start + 1, span.end - span.start).alias("entity"),
-        F.lower(F.concat_ws("\n", before, F.regexp_replace(after, r"\p{L}+$", ""))).alias("around"),
-    )
-
-
 def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(text, r"\P{L}+"), lambda word: F.length(word) >= 3))
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, around: DataFrame) -> DataFrame:
-    """(entity, term) for every word that discloses an entity beyond the threshold.
+def _discloses(joint: Column, total: int) -> Column:
+    """Whether a term in `with_term` and an entity in `with_entity` of all documents, `joint` of them shared, are too close."""
+    own = F.log(F.lit(float(total)) / F.col("with_entity"))
+    likely = (joint + F.col("with_term") / total) / (F.col("with_entity") + 1)
+    return (own > 0) & (F.log(likely * total / F.col("with_term")) >= DISCLOSURE * own)
+
 
-    `docs` are all documents, `found` those with entities, `around` the neighbourhoods of these.
+def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """(_row, terms) for every row of `found` with words that disclose one of its entities beyond the threshold.
+
+    `texts` are all documents, `found` those with entities, as (_row, text, _entities).
     """
-    joint = stored(
-        around.select("entity", "around")
-        .distinct()
-        .select("entity", F.explode(_words(F.col("around"))).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("joint"))
-        .where(F.col("joint") >= LEAST_NEIGHBOURHOODS),
-        "joint-terms",
-    )
-    holders = around.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    near = around.select("entity", "doc_id", F.explode(_words(F.col("around"))).alias("term"))
-    together = near.join(joint.select("entity", "term"), ["entity", "term"])
-    together = together.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("with_both"))
-    total = F.lit(float(max(docs.count(), 1)))
-    own = F.log(total / F.col("with_entity"))
-
-    def discloses(with_term: str) -> Column:
-        shared = F.log(F.col("with_both") * total / (F.col(with_term) * F.col("with_entity")))
-        return (own > 0) & (shared >= DISCLOSURE * own)
-
-    # A term occurs at least in the documents with entities that hold it.  That rules out
-    # common words before the whole corpus is searched for the rest.
-    words = F.explode(_words(F.lower("text"))).alias("term")
-    least = found.select(words).groupBy("term").agg(F.count("*").alias("least_with_term"))
-    possible = stored(
-        together.join(holders, "entity").join(least, "term").where(discloses("least_with_term")), "possible-terms"
+    total = max(texts.count(), 1)
+    values = F.transform("_entities", lambda s: F.substring("text", s.start + 1, s.end - s.start))
+    entities = found.select("_row", F.explode(F.array_distinct(values)).alias("entity"))
+    # Entities in the same documents share all counts; the documents' combined hash stands for them.
+    holders = entities.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("_row")).alias("holders")
     )
-    everywhere = (
-        docs.select(words)
-        .join(possible.select("term").distinct(), "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    return possible.join(everywhere, "term").where(discloses("with_term")).select("entity", "term")
+    held = stored(entities.join(holders, "entity").select("_row", "holders", "with_entity").distinct(), "entity-documents")
+
+    term = F.explode(_words(F.lower("text"))).alias("term")
+    everywhere = texts.select(term).groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("with_term"))
+    words = found.select("_row", term).withColumn("word", F.xxhash64("term")).join(everywhere, "word").drop("word")
+    # No more documents can be shared than the rarer of the two has.
+    most = F.least("with_entity", "with_term")
+    close = stored(words.join(held, "_row").where(_discloses(most, total)), "close-terms")
+    pair = ["holders", "with_entity", "term", "with_term"]
+    shared = close.where(most > 1)
+    counted = shared.groupBy(pair).agg(F.count("*").alias("joint")).where(_discloses(F.col("joint"), total))
+    disclosing = close.where(most == 1).select("_row", "term").union(shared.join(counted, pair).select("_row", "term"))
+    return disclosing.groupBy("_row").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
@@ -159,35 +136,33 @@ def sanitise(docs: DataFrame) -> DataFrame:
     Entities become [EMAIL], [IP], [CARD] or [PHONE], disclosing words [TERM].
     Every input column stays.  `spans` is added, or replaced: the places of all of
     them in the original text, ordered by start.  A text without any stays as it
-    is; a null text stays null and has no spans.  Rows that repeat an id share the
-    words to remove.
+    is; a null text stays null and has no spans.  Missing and repeated ids do not matter.
     """
-    whole = docs.drop("spans").withColumn("_text", F.coalesce("text", F.lit("")))
-    texts = whole.select("doc_id", F.col("_text").alias("text"))
-    any_entity = reduce(lambda a, b: a | b, (F.regexp_like("text", F.lit(p)) for p in PATTERNS.values()))
-    found = texts.where(any_entity).withColumn("entities", entity_spans(F.col("text"))).where(F.size("entities") > 0)
-    found = stored(found, "documents-with-entities")
-    around = stored(_neighbourhoods(found), "neighbourhoods")
-    terms = disclosing_terms(texts, found, around)
-    per_document = stored(
-        around.select("doc_id", "entity")
-        .distinct()
-        .join(terms, "entity")
-        .groupBy("doc_id")
-        .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_terms")),
-        "document-terms",
+    whole = docs.drop("spans")
+    text = F.coalesce("text", F.lit(""))
+    any_entity = reduce(lambda a, b: a | b, (F.regexp_like(text, F.lit(p)) for p in PATTERNS.values()))
+    has_entities = any_entity & (F.size(entity_spans(text)) > 0)
+    found = stored(
+        whole.where(has_entities)
+        .withColumn("_entities", entity_spans(F.col("text")))
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "documents-with-entities",
     )
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
-    term_spans = F.when(F.col("_terms").isNull(), F.array().cast(SPANS)).otherwise(
-        match_spans(F.col("_text"), pattern, TERM)
+    terms = stored(disclosing_terms(whole.select(text.alias("text")), found), "document-terms")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    outside = F.filter(
+        match_spans(F.col("text"), pattern, TERM),
+        lambda t: ~F.exists("_entities", lambda e: (e.start < t.end) & (t.start < e.end)),
     )
-    return (
-        whole.join(per_document, "doc_id", "left")
-        .withColumn("_entities", entity_spans(F.col("_text")))
+    term_spans = F.when(F.col("terms").isNull(), F.array().cast(SPANS)).otherwise(outside)
+    columns = [*whole.columns, "spans"]
+    cleaned = (
+        found.join(terms, "_row", "left")
         .withColumn("spans", ordered_spans(F.concat("_entities", term_spans), [*KINDS, TERM]))
-        .withColumn("text", F.when(F.size("spans") > 0, _without_spans(F.col("_text"), F.col("spans"))).otherwise(F.col("text")))
-        .select(*[c for c in docs.columns if c != "spans"], "spans")
+        .withColumn("text", _without_spans(F.col("text"), F.col("spans")))
+        .select(columns)
     )
+    return whole.where(~has_entities).withColumn("spans", F.array().cast(SPANS)).select(columns).union(cleaned)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
