@@ -24,13 +24,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles.
+    """One row of each group that shares 80 % of its five-word shingles: the one with the smallest id.
 
-    Documents without an id belong to no group and stay.
+    Rows with repeated or missing ids count on their own; a missing id comes last.
     """
-    groups = similar_documents(docs, words=5, percent=80)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = stored(similar_documents(rows, words=5, percent=80, id_column="_row"), "document-groups")
+    repeated = groups.where("component_id <> _row").select("component_id").distinct()
+    members = groups.join(repeated, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first"))
+    others = members.join(first, "component_id").where("_row <> first._row").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

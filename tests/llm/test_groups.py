@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tunelake.llm import shingle_join, vector_dedup
 from tunelake.llm.components import connected_components
 
@@ -100,3 +101,13 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
 
 def test_similar_vectors_of_an_empty_table(spark):
     assert vector_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = {name: " ".join(f"{name}{i}" for i in range(30)) for name in "abcd"}
+    rows = [(5, text["a"]), (5, text["a"]), (5, text["b"]), (2, text["c"]), (None, text["c"]), (1, text["c"])]
+    rows += [(None, text["d"]), (None, text["d"]), (9, ""), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    expected = [(5, text["a"]), (5, text["b"]), (1, text["c"]), (None, text["d"]), (9, ""), (9, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
