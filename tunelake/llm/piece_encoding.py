@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE_PIECE = "▁"  # how pieces write a space
+BATCH_PIECES = 1_000_000  # returned at once
 CONTINUED = 0x80  # the two high bits of a UTF-8 byte that continues a character
 
 
@@ -161,6 +162,19 @@ def load_encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
+def _encoded_rows(ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    ends = np.cumsum([0, *(len(bounds) for _, bounds in found)])
+    bounds = np.concatenate([bounds for _, bounds in found])
+    return pa.record_batch(
+        [
+            ids,
+            pa.array([pieces.astype("<u4").tobytes() for pieces, _ in found], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bounds, pa.int32())),
+        ],
+        names=["doc_id", "token_ids", "piece_bounds"],
+    )
+
+
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Encode the whole `text` of each row into pieces, with the ids that begin and end a text.
 
@@ -177,17 +191,13 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(path)
         for batch in batches:
-            found = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            ends = np.cumsum([0, *(len(bounds) for _, bounds in found)])
-            bounds = np.concatenate([bounds for _, bounds in found]) if found else np.empty(0, np.int32)
-            yield pa.record_batch(
-                [
-                    batch.column(0),
-                    pa.array([ids.astype("<u4").tobytes() for ids, _ in found], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bounds, pa.int32())),
-                ],
-                names=["doc_id", "token_ids", "piece_bounds"],
-            )
+            found, size, start = [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                found.append(encoder.encode(text.as_py() or ""))
+                size += len(found[-1][0])
+                if size >= BATCH_PIECES or row == batch.num_rows:
+                    yield _encoded_rows(batch.column(0)[start:row], found)
+                    found, size, start = [], 0, row
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids binary, piece_bounds array<int>")
 
