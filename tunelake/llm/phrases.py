@@ -31,8 +31,8 @@ NO_LANGUAGE = "und"
 SHARDS = 5
 BITMAP_BITS = 1 << 27
 # Bytes of text whose phrases one task counts at a time.
-RANGE_TEXT_BYTES = 64 << 20
-WINDOW_PHRASES = 8_000_000
+RANGE_TEXT_BYTES = 16 << 20
+WINDOW_PHRASES = 3_000_000
 BITS_PER_ROW = 32_768  # of Spark's bitmap functions
 
 
@@ -62,7 +62,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 
 
 def _windows(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join arrays until they hold enough phrases."""
+    """Join arrays until they hold enough phrases; none is empty."""
     held, size = [], 0
     for part in parts:
         held.append(part)
@@ -70,7 +70,7 @@ def _windows(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         if size >= WINDOW_PHRASES:
             yield np.concatenate(held)
             held, size = [], 0
-    if held:
+    if size:
         yield np.concatenate(held)
 
 
@@ -79,13 +79,17 @@ def _dealer(shards: int, ranges: int, enough: int):
         """Count phrases by hash and cut the counts into ranges of the hash's upper half."""
         shard = TaskContext.get().partitionId() % shards
         for hashes in _windows(found for _, found, *_ in _phrases(batches)):
-            distinct, counts = np.unique(hashes, return_counts=True)
-            counts = np.minimum(counts, enough).astype(np.uint8)
+            hashes.sort()
+            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            distinct = hashes[starts]
+            counts = np.minimum(np.diff(starts, append=len(hashes)), enough).astype(np.uint8)
             place = (distinct >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
             cuts = np.searchsorted(place, np.arange(ranges + 1))
             keys = distinct.astype(np.uint32)
             for part in range(ranges):
                 rows = slice(cuts[part], cuts[part + 1])
+                if cuts[part] == cuts[part + 1]:
+                    continue
                 yield pa.record_batch(
                     [pa.array([shard]), pa.array([part]), pa.array([keys[rows].tobytes()]), pa.array([counts[rows].tobytes()])],
                     names=["shard", "part", "keys", "counts"],
