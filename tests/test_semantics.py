@@ -222,3 +222,24 @@ def test_large_groups_of_copies_are_numbered_in_chunks(spark):
     assert sorted(r["id"] for r in numbered) == list(range(1, len(rows) + 1))
     by_id = [(r["t"], r["v"]) for r in sorted(numbered, key=lambda r: r["id"])]
     assert by_id == [(0, "a"), (1, "cold")] + [(1, "hot")] * 50 + [(2, "b"), (None, "n")]
+
+
+@pytest.mark.parametrize("hot", [5, None])
+def test_different_rows_of_one_instant_are_numbered_in_many_tasks(spark, hot):
+    from tunelake.operators.dense_ids import with_dense_ids
+
+    df = spark.range(4000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(hot)).otherwise(F.col("id") % 9).alias("t"),
+        F.when(F.col("id") % 7 > 0, F.md5((F.col("id") % 3500).cast("string"))).alias("v"),
+        (F.col("id") % 3).alias("w"),
+    )
+    order = ["t", "v", "w"]
+    numbered = with_dense_ids(df, "id", order, group_rows=100, num_buckets=6).withColumn("task", F.spark_partition_id())
+    expected = df.selectExpr("row_number() OVER (ORDER BY t NULLS LAST, v NULLS LAST, w NULLS LAST) AS id", *order)
+    assert sorted(map(tuple, numbered.drop("task").collect())) == sorted(map(tuple, expected.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows of a test would fit in one task
+    try:
+        tasks = [r["n"] for r in numbered.where(F.col("t").eqNullSafe(F.lit(hot))).groupBy("task").agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 4 and max(tasks) < 1600

@@ -14,6 +14,10 @@ the leading column always share a bucket, so the ids equal a global
 row_number whatever the quantiles turn out to be: the quantiles and groups
 only balance the work.
 
+One leading value can hold more rows than a task should number, such as an
+instant at which very many listeners pressed play.  The rows of such a group are cut
+again, into ranges over all order columns, and each range is numbered on its own.
+
 Bucket counts can come from a smaller frame than the rows themselves: a
 frame of (lead value, weight) pairs whose weights sum, per lead value, to
 the number of rows with that value.  The fact uses its plays weighted by
@@ -29,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunelake.session import ensure_checkpoint_dir
+
 
 def _lead_as_double(df: DataFrame, lead: str) -> Column:
     """The lead column as a double; NULL becomes NaN, which the bucketizer places last."""
@@ -49,6 +55,28 @@ def _bucketize(df: DataFrame, splits: list[float]) -> DataFrame:
     return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
 
 
+def _cut_on_all_columns(rows: DataFrame, order: Sequence[str], copies: str, ranges: int) -> DataFrame:
+    """Cut the rows of large groups into `ranges` parts by all order columns.
+
+    `rows` has `_group` and `_offset`, the rows before the group.  In the result each
+    part is a group of its own.  The parts are kept in the checkpoint folder, since
+    Spark would choose other ranges when it read the rows again.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = rows.repartitionByRange(ranges, *[F.asc_nulls_last(c) for c in order])
+    parts = parts.withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = parts.groupBy("_group", "_part").agg(F.sum(copies).cast("bigint").alias("_rows"))
+    # one row per part: bounded by the number of ranges and groups
+    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_group", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_earlier"))
+    return (
+        parts.join(F.broadcast(offsets), ["_group", "_part"])
+        .withColumns({"_offset": F.col("_offset") + F.col("_earlier"), "_group": F.struct("_group", "_part")})
+        .drop("_part", "_earlier")
+    )
+
+
 def with_dense_ids(
     df: DataFrame,
     id_col: str,
@@ -124,8 +152,7 @@ def with_dense_ids(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
-    def id_ranges(rows: DataFrame) -> DataFrame:
-        spread = rows.join(F.broadcast(offset_frame), "_bucket").repartitionById(groups, "_group")
+    def id_ranges(spread: DataFrame) -> DataFrame:
         return (
             spread.withColumn("_last", F.sum(copies).over(within))
             .select(
@@ -140,7 +167,23 @@ def with_dense_ids(
 
     # A group of chunk_rows copies or more can only sit in a group holding that many rows.
     hot = [g for g, rows in enumerate(group_rows_seen) if rows >= chunk_rows]
-    ranges = id_ranges(with_bucket)
+    placed = with_bucket.join(F.broadcast(offset_frame), "_bucket")
+    large = [g for g, rows in enumerate(group_rows_seen) if rows > 2 * group_rows]
+    if large:
+        parts = sum(-(-group_rows_seen[g] // group_rows) for g in large)
+        # stated on the leading column itself, so that only these rows are built a second time
+        bounds = [(splits[bucket], splits[bucket + 1]) if bucket < len(splits) - 1 else None for bucket, g, _ in mapping if g in large]
+        lead_value = _lead_as_double(df, lead)
+        inside = F.lit(False)
+        for bound in bounds:
+            inside = inside | (F.isnan(lead_value) if bound is None else (lead_value >= bound[0]) & (lead_value < bound[1]))
+        crowded = _bucketize(df.where(inside).withColumn("_lead", lead_value), splits)
+        crowded = crowded.join(F.broadcast(offset_frame), "_bucket")
+        ranges = id_ranges(placed.where(~F.col("_group").isin(large)).repartitionById(groups, "_group")).unionByName(
+            id_ranges(_cut_on_all_columns(crowded, order, copies, parts))
+        )
+    else:
+        ranges = id_ranges(placed.repartitionById(groups, "_group"))
     if not hot:
         return expand(ranges).select(id_col, *[c for c in df.columns if c != copies])
 
