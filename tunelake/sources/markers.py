@@ -9,6 +9,7 @@ can write to (local, HDFS, object stores).
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -22,13 +23,20 @@ def _path(spark: SparkSession, path: str):
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
-    p, fs = _path(spark, path)
-    out = fs.create(p, True)
+    """Create or replace a small text file; readers see the old text or the new one, never a part."""
+    folder, name = path.rsplit("/", 1)
+    draft, fs = _path(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(draft), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -67,7 +75,8 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
     p, fs = _path(spark, folder)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
+    return sorted(name for name in names if not name.startswith("_draft-"))
 
 
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:

@@ -44,7 +44,8 @@ def layout_for_write(df: DataFrame, contract: TableContract, ranged: bool = Fals
     if contract.partition_by == ("year", "month"):
         if ranged:
             return df
-        return df.repartitionByRange(F.col("start_time"))
+        # the key behind it spreads the rows of a very busy instant
+        return df.repartitionByRange(*dict.fromkeys(["start_time", contract.key]))
     return df
 
 
