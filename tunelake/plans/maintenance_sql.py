@@ -56,3 +56,28 @@ UNION ALL SELECT t, 'missing_value', missing FROM counts WHERE missing > 0
 UNION ALL SELECT t, 'too_long', long FROM counts WHERE long > 0
 UNION ALL SELECT t, 'repeated_key', valid - published FROM counts WHERE valid > published
 """
+
+
+def _changes_sql(table: str, sql: str) -> str:
+    """Rows of one star table from the raw and the corrected catalog, and those without an equal row in the other."""
+    versions = {1: f"({sql})", 2: f"({sql.replace('song_records', 'corrected_records')})"}
+    return " UNION ALL ".join(
+        f"""SELECT CAST({version} AS INTEGER) AS version, '{table}' AS "table", (SELECT count(*) FROM {versions[version]}) AS rows,
+        (SELECT count(*) FROM (FROM {versions[version]} EXCEPT ALL FROM {versions[3 - version]})) AS changed"""
+        for version in versions
+    )
+
+
+_WITHOUT_ID = f"SELECT * EXCLUDE (songplay_id) FROM ({SONGPLAYS_FACT_SQL})"
+_COMPARED = [
+    ("songs", SONGS_DIMENSION_SQL), ("artists", ARTISTS_DIMENSION_SQL), ("users", USERS_DIMENSION_SQL),
+    ("time", TIME_DIMENSION_SQL), ("songplays", _WITHOUT_ID),
+]
+STAR_CHANGES_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT ON (track_path) * EXCLUDE (loaded_at) FROM catalog_updates ORDER BY track_path, loaded_at DESC
+), corrected_records AS (
+  FROM latest UNION ALL BY NAME SELECT * FROM song_records WHERE track_path NOT IN (SELECT track_path FROM latest)
+)
+{' UNION ALL '.join(_changes_sql(table, sql) for table, sql in _COMPARED)}
+"""

@@ -18,6 +18,7 @@ from tunelake.contracts import STAR_TABLES
 from tunelake.operators import star
 from tunelake.session import job_root, prepare
 from tunelake.sources.markers import files_fingerprint, read_marker, write_marker
+from tunelake.sources.star_versions import StarVersions
 from tunelake.sources.storage import write_star
 from tunelake.sources.tables import read_catalog, read_events, read_star
 
@@ -103,28 +104,37 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return files_fingerprint(spark, [f"{base}/song_records.parquet", f"{base}/listen_events.parquet"])
 
 
-def etl_star_root(spark: SparkSession, data_dir: str) -> str:
-    """Where the ETL job stores the star tables built from `data_dir`."""
-    return job_root(spark, data_dir, "build_star_schema") + "/star"
+def etl_versions(spark: SparkSession, data_dir: str) -> StarVersions:
+    """The versions of the star tables that the ETL builds from `data_dir`."""
+    return StarVersions(spark, job_root(spark, data_dir, "build_star_schema") + "/star")
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> str:
-    """The ETL run: rebuild and replace the stored star tables, then mark what they were built from."""
+    """The ETL run: build all star tables beside the ones in use, then switch to them at once.
+
+    A marker in each version names the inputs it was built from.
+    """
     prepare(spark)
-    root = etl_star_root(spark, data_dir)
+    versions = etl_versions(spark, data_dir)
     fingerprint = input_fingerprint(spark, data_dir)
+    version = versions.spare()
+    root = versions.star_root(version)
     write_marker(spark, f"{root}/{BUILT_MARKER}", "building")
     build_star_schema_job(spark, read_events(spark, data_dir), read_catalog(spark, data_dir), root)
     write_marker(spark, f"{root}/{BUILT_MARKER}", fingerprint)
+    versions.use(version)
     return root
 
 
 def stored_star_root(spark: SparkSession, data_dir: str) -> str:
     """The star tables as the ETL stored them from the current inputs, running the ETL if they are missing or stale."""
     prepare(spark)
-    root = etl_star_root(spark, data_dir)
-    if read_marker(spark, f"{root}/{BUILT_MARKER}") == input_fingerprint(spark, data_dir):
-        return root
+    versions = etl_versions(spark, data_dir)
+    version = versions.in_use()
+    if version:
+        root = versions.star_root(version)
+        if read_marker(spark, f"{root}/{BUILT_MARKER}") == input_fingerprint(spark, data_dir):
+            return root
     return run_etl(spark, data_dir)
 
 
