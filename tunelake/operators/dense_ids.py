@@ -36,6 +36,21 @@ from pyspark.sql import types as T
 from tunelake.session import ensure_checkpoint_dir
 
 
+# More tasks than one load or batch has.
+MOST_TASKS = 1 << 17
+
+
+def ids_after(last: int) -> Column:
+    """Unique ids above `last` without a count of the rows; they stay close to it.
+
+    The rows of all tasks take turns, so the ids reach MOST_TASKS times the rows of the largest task.
+    """
+    place = F.monotonically_increasing_id()
+    task, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+    too_many = F.raise_error(F.lit(f"ids are given to at most {MOST_TASKS} tasks")).cast("bigint")
+    return F.when(task < MOST_TASKS, F.lit(last + 1) + row * MOST_TASKS + task).otherwise(too_many)
+
+
 def _lead_as_double(df: DataFrame, lead: str) -> Column:
     """The lead column as a double; NULL becomes NaN, which the bucketizer places last."""
     dtype = df.schema[lead].dataType

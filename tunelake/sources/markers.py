@@ -79,6 +79,19 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("_draft-"))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every data file under `path`, by file."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return {}
+    found, files = fs.listFiles(p, True), {}
+    while found.hasNext():
+        status = found.next()
+        if not str(status.getPath().getName()).startswith(("_", ".")):
+            files[str(status.getPath().toString())] = f"{status.getLen()}:{status.getModificationTime()}"
+    return files
+
+
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A hash of the names, sizes and modification times of every file under `paths`."""
     digest = hashlib.sha1()

@@ -1,8 +1,8 @@
 """Readers for the landed raw tables and the stored star tables.
 
-Schemas are always passed in, so no footer or file has to be sampled to
-infer them, and only the declared columns are selected so the scan prunes
-everything else.
+Landed tables are read with the types in their files and cast to the declared ones;
+stored star tables are read with their declared schema.  Only declared columns are
+selected, so the scan prunes everything else.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from tunelake.contracts import INPUT_SCHEMAS, STAR_BY_NAME
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed raw table (`song_records`, `catalog_updates`, `listen_events`) from `data_dir`."""
+    return _typed(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), name)
+
+
+def _typed(df: DataFrame, name: str) -> DataFrame:
     schema: T.StructType = INPUT_SCHEMAS[name]
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -35,6 +38,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "listen_events")
 
 
+def read_event_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The lines of some data files of the landed event log."""
+    return _typed(spark.read.parquet(*files), "listen_events")
+
+
 def star_path(star_root: str, table: str) -> str:
     """Where a star table lives under an output root."""
     return f"{star_root.rstrip('/')}/{table}_table"
