@@ -50,17 +50,6 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_titles(counts)
 
 
-def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten titles at large scale: one aggregation of plays per artist, no fan-out.
-
-    The per-title counts come from per-artist play counts joined to the
-    catalog, so the cost is one map-side combined pass over the plays plus
-    work proportional to the catalog; the counts are exact, which is within
-    any error allowance.
-    """
-    return top_songs(spark, data_dir)
-
-
 def top_songs_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten titles with the most true plays (one catalog song per play)."""
     prepare(spark)
@@ -76,13 +65,6 @@ def sessions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sessions_by_day(matched)
 
 
-def approx_sessions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct sessions per weekday from a HyperLogLog++ sketch."""
-    prepare(spark)
-    matched = star.matched_plays(read_events(spark, data_dir), read_catalog(spark, data_dir))
-    return reports.sessions_by_day(matched, approximate=True)
-
-
 def reports_over_star(spark: SparkSession, star_root: str) -> DataFrame:
     """The three business reports in long form over stored songs and songplays tables."""
     fact = read_star(spark, star_root, "songplays")
