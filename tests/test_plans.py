@@ -8,7 +8,7 @@ import io
 import pytest
 
 from tunelake.operators import reports, star
-from tunelake.plans import quality_jobs, report_jobs, star_jobs
+from tunelake.plans import quality_jobs, report_jobs, star_jobs, summary_jobs
 from tunelake.sources.tables import read_catalog, read_events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -28,7 +28,7 @@ def plan_text(df) -> str:
         report_jobs.busiest_periods,
         report_jobs.top_songs,
         report_jobs.sessions_by_day,
-        quality_jobs.blank_profile,
+        summary_jobs.blank_profile,
         quality_jobs.null_profile,
         quality_jobs.catalog_frequent_values,
         quality_jobs.duplicate_event_report,

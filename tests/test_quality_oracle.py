@@ -5,15 +5,15 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, duckdb_rows
-from tunelake.plans import quality_jobs, quality_sql
+from tunelake.plans import quality_jobs, quality_sql, summary_jobs
 
 CASES = [
     (quality_jobs.catalog_frequent_values, quality_sql.CATALOG_FREQUENT_VALUES_SQL),
     (quality_jobs.play_frequent_values, quality_sql.PLAY_FREQUENT_VALUES_SQL),
-    (quality_jobs.blank_profile, quality_sql.BLANK_PROFILE_SQL),
+    (summary_jobs.blank_profile, quality_sql.BLANK_PROFILE_SQL),
     (quality_jobs.null_profile, quality_sql.NULL_PROFILE_SQL),
     (quality_jobs.check_star_contracts, quality_sql.CHECK_STAR_CONTRACTS_SQL),
-    (quality_jobs.ingest_counts, quality_sql.INGEST_COUNTS_SQL),
+    (summary_jobs.ingest_counts, quality_sql.INGEST_COUNTS_SQL),
     (quality_jobs.play_level_cube, quality_sql.PLAY_LEVEL_CUBE_SQL),
     (quality_jobs.duplicate_event_report, quality_sql.DUPLICATE_EVENT_REPORT_SQL),
     (quality_jobs.late_event_report, quality_sql.LATE_EVENT_REPORT_SQL),

@@ -60,22 +60,35 @@ def frequent_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     )
 
 
-def blank_profile(df: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
-    """Per column: non-blank (neither NULL nor ''), blank ('') and NULL counts, in one pass."""
+def blank_counters(columns: Sequence[str], among: Column | None = None) -> list[Column]:
+    """Aggregates that count non-blank (neither NULL nor ''), blank ('') and NULL values of each column.
+
+    With `among`, only rows for which it holds are counted.
+    """
+    counted = F.lit(True) if among is None else among
     aggs = []
     for c in columns:
         aggs += [
-            F.count_if(is_filled(c)).alias(f"{c}__nonblank"),
-            F.count_if(F.col(c) == "").alias(f"{c}__blank"),
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
+            F.count_if(counted & is_filled(c)).alias(f"{c}__nonblank"),
+            F.count_if(counted & (F.col(c) == "")).alias(f"{c}__blank"),
+            F.count_if(counted & F.col(c).isNull()).alias(f"{c}__nulls"),
         ]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def blank_rows(wide: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
+    """The counts of one row of `blank_counters` as one row per column."""
     pairs = [(c, F.col(f"{c}__nonblank"), F.col(f"{c}__blank"), F.col(f"{c}__nulls")) for c in columns]
     return wide.select(_rows_from_pairs(pairs, ["column", "nonblank", "blank", "nulls"])).select(
         F.lit(source).alias("source"), "column", "nonblank", "blank", "nulls"
     )
 
 
+def blank_profile(df: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
+    """Per column: non-blank (neither NULL nor ''), blank ('') and NULL counts, in one pass."""
+    return blank_rows(df.agg(*blank_counters(columns)), source, columns)
+
+
 def null_profile(df: DataFrame, table: str, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per column: non-NULL and NULL row counts ('' is not NULL), in one pass.
 
@@ -188,14 +201,6 @@ def late_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def ingest_counts(log: DataFrame) -> DataFrame:
-    """One row: all lines read, and the plays among them."""
-    return log.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_play("page")).alias("plays"),
-    )
-
-
 def level_cube(plays: DataFrame) -> DataFrame:
     """Plays per level (NULL and '' as their own values) plus a grand-total row marked is_total."""
     return (

@@ -107,12 +107,6 @@ def play_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_frequent(read_events(spark, data_dir))
 
 
-def blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-blank, blank and NULL counts of four catalog and two play text columns."""
-    prepare(spark)
-    return blank_counts(read_events(spark, data_dir), read_catalog(spark, data_dir))
-
-
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present and missing values of the play time and of the star tables' required columns."""
     prepare(spark)
@@ -125,12 +119,6 @@ def check_star_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_violations({c.name: read_star(spark, root, c.name) for c in STAR_TABLES})
 
 
-def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines read from the log and the plays among them."""
-    prepare(spark)
-    return quality.ingest_counts(read_events(spark, data_dir))
-
-
 def play_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per level, NULL and '' as their own values, plus a grand-total row."""
     prepare(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.expressions import event_time, is_play, parse_user_id
 from tunelake.operators import quality, reports, star
+from tunelake.plans.quality_jobs import CATALOG_PROFILE_COLUMNS, PLAY_PROFILE_COLUMNS
 from tunelake.session import job_root, prepare
 from tunelake.sources.markers import input_job_root
 from tunelake.sources.summaries import log_summary
@@ -49,11 +50,34 @@ def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_figures(log: DataFrame) -> DataFrame:
-    """Per log file: its lines, the accepted ones and the plays."""
+    """Per log file: its lines, the accepted ones, the plays, and how often their text columns are filled or blank."""
     return log.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(quality.event_outcome() == "accepted").alias("accepted"),
         F.count_if(is_play("page")).alias("plays"),
+        *quality.blank_counters(PLAY_PROFILE_COLUMNS, is_play("page")),
+    )
+
+
+def stored_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of all landed log files; a file that was spread over several deliveries has several rows."""
+    return log_summary(spark, data_dir, job_root(spark, data_dir, "file_figures"), file_figures)
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read from the log and the plays among them."""
+    prepare(spark)
+    total = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("rows", "events"), ("plays", "plays"))]
+    return stored_figures(spark, data_dir).agg(*total)
+
+
+def blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank, blank and NULL counts of four catalog and two play text columns."""
+    prepare(spark)
+    figures = stored_figures(spark, data_dir)
+    total = figures.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures.columns if "__" in c])
+    return quality.blank_profile(read_catalog(spark, data_dir), "song_records", CATALOG_PROFILE_COLUMNS).unionByName(
+        quality.blank_rows(total, "plays", PLAY_PROFILE_COLUMNS)
     )
 
 
@@ -76,7 +100,7 @@ def delivery_report(figures: DataFrame) -> DataFrame:
 def watch_log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and accepted lines of the log per delivery date, with unusual dates marked."""
     prepare(spark)
-    return delivery_report(log_summary(spark, data_dir, job_root(spark, data_dir, "file_figures"), file_figures))
+    return delivery_report(stored_figures(spark, data_dir))
 
 
 def approx_sessions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
