@@ -72,6 +72,15 @@ def test_only_one_sequence_of_a_window_is_not_full():
     assert sum(sizes.values()) == lengths.sum()
 
 
+def test_shuffle_keeps_columns_of_any_name(spark):
+    rows = spark.range(50).selectExpr(
+        "id AS doc_id", "cast(id AS string) AS text", "id * 2 AS bucket", "id * 3 AS position", "id * 4 AS start", "id * 5 AS row", "id * 6 AS place"
+    )
+    shuffled = shard_shuffle.shuffle_into_shards(rows, shards=3, bucket_bytes=40)
+    assert sorted(shuffled.select(*rows.columns).collect()) == sorted(rows.collect())
+    assert shuffled.select("shard", "slot").distinct().count() == 50
+
+
 def test_shuffle_keeps_rows_and_deals_them_evenly(spark):
     rows = spark.range(1000).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.lit("same text").alias("text"), F.lit(1).alias("slot")

@@ -48,8 +48,7 @@ def shuffle_into_shards(
         .sortWithinPartitions("bucket", "place")  # the order in which rows arrive varies
         .groupBy("bucket")
         .agg(F.shuffle(F.collect_list("row"), F.lit(seed)).alias("rows"))
-        .select("bucket", F.posexplode("rows").alias("position", "row"))
-        .select("bucket", "position", "row.*"),
+        .select("bucket", F.posexplode("rows").alias("position", "row")),  # a struct, whose columns may have any name
         "shuffled",
     )
     # one row per bucket
@@ -63,7 +62,7 @@ def shuffle_into_shards(
     shard = F.when(at < edge, F.floor(at / (small + 1))).otherwise(larger + F.floor((at - edge) / max(small, 1)))
     slot = F.when(at < edge, at % (small + 1)).otherwise((at - edge) % max(small, 1))
     return shuffled.join(F.broadcast(starts), "bucket").select(
-        *columns, shard.cast("int").alias("shard"), slot.cast("long").alias("slot")
+        *[F.col("row")[c].alias(c) for c in columns], shard.cast("int").alias("shard"), slot.cast("long").alias("slot")
     )
 
 
