@@ -17,7 +17,6 @@ from tunelake.contracts import LOG_FIELDS, TableContract
 from tunelake.functions.expressions import (
     event_time,
     is_filled,
-    is_play,
     not_play,
     not_sentinel,
     parse_user_id,
