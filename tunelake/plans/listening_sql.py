@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for sessions, subscription periods, related songs and unmatched artists."""
 
-from tunelake.plans.star_sql import SONGPLAYS_BY_SONG_SQL, START_TIME_SQL, USER_ID_SQL
+from tunelake.plans.star_sql import SONGPLAYS_BY_SONG_SQL, SONGS_DIMENSION_SQL, START_TIME_SQL, USER_ID_SQL
 
 LISTENING_SESSIONS_SQL = f"""
 SELECT {USER_ID_SQL} AS user_id, sessionId AS session_id,
@@ -62,3 +62,32 @@ WITH held AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY song_id ORDER BY score DESC, sessions DESC, other_song_id) AS INTEGER) AS rank
 FROM scored QUALIFY rank <= 10
 """
+
+WEEKLY_SONG_CHART_SQL = f"""
+WITH counted AS (
+  SELECT CAST(date_trunc('week', start_time) AS DATE) AS week, song_id, count(*) AS plays
+  FROM ({SONGPLAYS_BY_SONG_SQL}) WHERE song_id IS NOT NULL GROUP BY 1, 2
+), chart AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY plays DESC, song_id) AS INTEGER) AS position
+  FROM counted QUALIFY position <= 100
+)
+SELECT c.week, c.position, c.song_id, any_value(s.title) AS title, c.plays,
+       max(e.position) FILTER (e.week = c.week - 7) AS previous_position,
+       min(e.position) AS peak_position, CAST(count(*) AS INTEGER) AS weeks_on_chart
+FROM chart c JOIN chart e ON e.song_id = c.song_id AND e.week <= c.week
+LEFT JOIN ({SONGS_DIMENSION_SQL}) s ON s.song_id = c.song_id
+GROUP BY c.week, c.position, c.song_id, c.plays
+"""
+
+RECOMMEND_SONGS_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT user_id, song_id FROM ({SONGPLAYS_BY_SONG_SQL}) WHERE song_id IS NOT NULL AND user_id IS NOT NULL
+), scored AS (
+  SELECT k.user_id, t.other_song_id AS song_id, round(sum(t.score), 9) AS score
+  FROM known k JOIN ({SONGS_PLAYED_TOGETHER_SQL}) t ON t.song_id = k.song_id
+  WHERE (k.user_id, t.other_song_id) NOT IN (SELECT (user_id, song_id) FROM known)
+  GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, song_id) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 10
+"""
