@@ -125,6 +125,7 @@ def plain_terms(texts, entities):
     values = [{t[a:b] for a, _, _, b in found} for t, found in zip(texts, entities)]
     with_term, with_entity = Counter(w for ws in words for w in ws), Counter(v for vs in values for v in vs)
     joint = Counter((w, v) for ws, vs in zip(words, values) for w in ws for v in vs)
+    differing = Counter((w, v) for _, ws, vs in {(t, *map(frozenset, p)) for t, *p in zip(texts, words, values)} for w in ws for v in vs)
     total, places = len(texts), []
 
     def close(w, v):
@@ -132,7 +133,8 @@ def plain_terms(texts, entities):
         return math.log(likely * total / with_term[w]) >= 0.8 * math.log(total / with_entity[v])
 
     for text, ws, vs, found in zip(texts, words, values, entities):
-        terms = {w for w in ws if any(close(w, v) for v in vs)}
+        small = {w.lower() for w in re.findall(r"[^\W\d_]+", text or "") if w[0].islower()}
+        terms = {w for w in ws if any(close(w, v) and (differing[w, v] > 1 or w not in small) for v in vs)}
         places.append([
             (m.start(), len(PLAIN), "term", m.end()) for m in re.finditer(r"[^\W\d_]+", text or "")
             if m[0].lower() in terms and not any(a < m.end() and m.start() < b for a, _, _, b in found)
@@ -143,7 +145,7 @@ def plain_terms(texts, entities):
 def test_personal_data_equals_plain_search(spark):
     rng = random.Random(4)
     # made-up addresses and numbers
-    pool = ["a@b.c", "x", ".", "@", "1.2.3.4", "255", "+", "1 (386) 555-3733", " ", "-", "4111 1111 1111 1111", "é", "🙂"]
+    pool = ["a@b.c", "x", ".", "@", "1.2.3.4", "255", "+", "1 (386) 555-3733", " ", "-", "4111 1111 1111 1111", "é", "🙂", "Ann", "Éva"]
     texts = ["".join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(800)] + [None]
     entities = [plain_entities(text) for text in texts]
     # the plain search takes long on these; they hold no address and no valid number
@@ -183,6 +185,36 @@ def test_words_that_disclose_an_entity_go(spark):
     assert all(found[i] == text for i, text in rows[6:])
 
 
+def test_very_long_text_with_many_entities(spark):
+    # made-up addresses and names; the text spans many pieces, with characters of every width
+    parts = [f"Écrit🙂 n{i}@mail.example, 10.0.{i % 256}.7 or Person{chr(97 + i % 26)}{chr(97 + i // 26 % 26)} " for i in range(3000)]
+    text = "".join(parts)
+    rows = spark.createDataFrame([(1, text), *((i, "or") for i in range(2, 50))], "doc_id long, text string")
+    found = private_data.sanitise(rows).where("doc_id = 1").first()
+    entities = [(kind, start, end) for start, _, kind, end in sorted(plain_entities(text))]
+    assert [tuple(s) for s in found["spans"] if s["kind"] != "term"] == entities and len(entities) == 6000
+    expected, done = [], 0
+    for kind, start, end in found["spans"]:
+        expected += [text[done:start], f"[{kind.upper()}]"]
+        done = end
+    assert found["text"] == "".join(expected) + text[done:]
+    assert "Person" not in found["text"] and " or " in found["text"]
+
+
+def test_random_strings_never_overlap_known_secrets():
+    rng = random.Random(12)
+    # made-up credentials
+    pool = ["token=", "aB3dE5gH7jK9mN1p", "AKIA", "ZZZZZZZZZZZZZZZZ", " ", "0123456789abcdef", "-", "\n", "secret: ", "q7Rt"]
+    for text in ("".join(rng.choices(pool, k=rng.randint(1, 25))) for _ in range(2000)):
+        known = secret_scan.known_spans(text)
+        free = [
+            ("random", *m.span()) for m in secret_scan.CANDIDATE.finditer(text)
+            if not any(a < m.end() and m.start() < b for _, a, b in known)
+            and (encoding := secret_scan.infer_encoding(m[0])) and secret_scan.randomness(m[0], encoding) >= 0.01
+        ]
+        assert Counter(secret_scan.secret_spans(text)) == Counter(known + free)
+
+
 def test_secrets_of_known_form_and_random_strings(spark):
     rng = random.Random(6)
     letters = secret_scan.ALPHABETS["base64"]

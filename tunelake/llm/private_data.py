@@ -6,7 +6,8 @@ it does is its pointwise mutual information with the entity, as a share of the
 entity's own information: 1 means that the word never occurs without the entity.
 Joint and single occurrences are counted over whole documents.  Joint counts are
 smoothed by one more document with average words, so that an entity that occurs
-once discloses itself through rare words only.
+once discloses itself through rare words only.  A word that meets an entity in a
+single text or its copies must also look like a name, or every rare word would go.
 
 Entities are generalised to their kind.  Words above the disclosure threshold are
 removed from the documents that hold the entity.  All of it is DataFrame work.
@@ -20,7 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.llm.scratch import stored
-from tunelake.llm.text_spans import SPANS, count_kind, of_kinds, ordered_spans, span_text
+from tunelake.llm.text_spans import (
+    SPANS,
+    count_kind,
+    match_spans,
+    of_kinds,
+    once,
+    ordered_spans,
+    rewrite_spans,
+    span_text,
+    with_cuts,
+)
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
@@ -36,6 +47,8 @@ PATTERNS = {
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 DISCLOSURE = 0.8
+TERM_BUCKETS = 1024
+COVER = "\ua7ff"  # a rare letter that stands for the letters of an entity
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -49,37 +62,24 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def match_spans(text: Column, pattern: Column, kind: str, valid=None) -> Column:
-    """Spans of the leftmost non-overlapping matches of a pattern, from the lengths of the pieces around them."""
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state.at + pair.gap
-        end = begin + F.length(pair.value)
-        span = F.array(F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end")))
-        longer = F.concat(state.found, span)
-        kept = F.when(valid(pair.value), longer).otherwise(state.found) if valid else longer
-        return F.struct(end.alias("at"), kept.alias("found"))
-
-    pairs = F.zip_with(
-        F.slice(between, 1, F.size(values)), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
-    )
-    spans = F.aggregate(pairs, start, step, lambda state: state.found)
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(F.array().cast(SPANS))
-
-
 def entity_spans(text: Column) -> Column:
     """Spans of all valid entities of a text that is not null."""
-    found = [match_spans(text, F.lit(p), kind, lambda v, k=kind: _valid(k, v)) for kind, p in PATTERNS.items()]
-    return F.concat(*found)
+    found = [match_spans(text, p, kind, lambda v, k=kind: _valid(k, v)) for kind, p in PATTERNS.items()]
+    return ordered_spans(F.concat(*found), KINDS)
 
 
 def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(text, r"\P{L}+"), lambda word: F.length(word) >= 3))
 
 
+def _terms(text: Column) -> Column:
+    """The different words of a text in lower case, and whether each looks like a name: never with a small initial."""
+    small = F.transform(F.filter(_words(text), lambda word: word.rlike(r"^\p{Ll}")), F.lower)
+    every = _words(F.lower(text))
+    named = lambda words, flag: F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(flag).alias("named")))
+    return F.concat(named(F.array_except(every, small), True), named(F.array_intersect(every, small), False))
+
+
 def _discloses(joint: Column, total: int) -> Column:
     """Whether a term in `with_term` and an entity in `with_entity` of all documents, `joint` of them shared, are too close."""
     own = F.log(F.lit(float(total)) / F.col("with_entity"))
@@ -91,9 +91,10 @@ def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     """(_row, terms) for every row of `found` with words that disclose one of its entities beyond the threshold.
 
     `texts` are all documents, `found` those with entities, as (_row, text, _entities).
+    `terms` holds (bucket, words) by the words' hashes, so that a word is found fast among many.
     """
     total = max(texts.count(), 1)
-    values = F.transform("_entities", lambda s: F.substring("text", s.start + 1, s.end - s.start))
+    values = with_cuts(F.col("text"), lambda cut: F.transform("_entities", lambda s: cut(s.start, s.end)))
     entities = found.select("_row", F.explode(F.array_distinct(values)).alias("entity"))
     # Entities in the same documents share all counts; the documents' combined hash stands for them.
     holders = entities.groupBy("entity").agg(
@@ -103,31 +104,70 @@ def disclosing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
 
     term = F.explode(_words(F.lower("text"))).alias("term")
     everywhere = texts.select(term).groupBy(F.xxhash64("term").alias("word")).agg(F.count("*").alias("with_term"))
-    words = found.select("_row", term).withColumn("word", F.xxhash64("term")).join(everywhere, "word").drop("word")
+    own = found.select("_row", F.xxhash64("text").alias("whole"), F.inline(_terms(F.col("text"))))
+    words = own.withColumn("word", F.xxhash64("term")).join(everywhere, "word").drop("word")
     # No more documents can be shared than the rarer of the two has.
     most = F.least("with_entity", "with_term")
     close = stored(words.join(held, "_row").where(_discloses(most, total)), "close-terms")
     pair = ["holders", "with_entity", "term", "with_term"]
     shared = close.where(most > 1)
-    counted = shared.groupBy(pair).agg(F.count("*").alias("joint")).where(_discloses(F.col("joint"), total))
-    disclosing = close.where(most == 1).select("_row", "term").union(shared.join(counted, pair).select("_row", "term"))
-    return disclosing.groupBy("_row").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    counted = (
+        shared.groupBy(pair)
+        .agg(F.count("*").alias("joint"), (F.min("whole") < F.max("whole")).alias("differing"))
+        .where(_discloses(F.col("joint"), total))
+    )
+    # A meeting in one text, or in its copies, proves nothing about an ordinary word; a rare name goes all the same.
+    once_met = close.where((most == 1) & F.col("named"))
+    often_met = shared.join(counted, pair).where(F.col("differing") | F.col("named"))
+    disclosing = once_met.select("_row", "term").union(often_met.select("_row", "term"))
+    return (
+        disclosing.groupBy("_row", _bucket(F.col("term")).alias("bucket"))
+        .agg(F.collect_set("term").alias("words"))
+        .groupBy("_row")
+        .agg(F.array_sort(F.collect_list(F.struct("bucket", "words"))).alias("terms"))
+    )
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
+
+def _by_bucket(terms: Column) -> Column:
+    """The words of each bucket at the bucket's place."""
+    none = F.array().cast("array<string>")
+    before = F.concat(F.array(F.lit(-1)), F.transform(terms, lambda t: t.bucket))
+
+    def fill(own: Column, last: Column) -> Column:
+        return F.concat(F.array_repeat(none, own.bucket - last - 1), F.array(own.words))
+
+    return F.flatten(F.zip_with(terms, F.slice(before, 1, F.size(terms)), fill))
+
+
+def _term_spans(text: Column, entities: Column, terms: Column) -> Column:
+    """Places of the disclosing words that are no part of an entity."""
+
+    def cover(span: Column, done: Column, cut) -> Column:
+        inside = cut(F.greatest(span.start, done), span.end)
+        return F.concat(cut(done, span.start), F.regexp_replace(inside, r"\p{L}", COVER))
+
+    def places(covered: Column) -> Column:
+        def listed(words: Column) -> Column:
+            known = lambda word: F.array_contains(F.get(words, _bucket(word)), word)
+            return match_spans(covered, r"\p{L}++", TERM, lambda word: known(F.lower(word)))
+
+        return once(_by_bucket(terms), listed)
+
+    return once(rewrite_spans(text, entities, cover), places)
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; an overlapping span adds nothing but its length."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state.at + 1, span.start - state.at)
-        tag = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-        parts = F.when(span.start >= state.at, F.concat(state.parts, F.array(kept, tag))).otherwise(state.parts)
-        return F.struct(F.greatest(state.at, span.end).alias("at"), parts.alias("parts"))
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state.parts, ""), F.substring(text, state.at + 1, F.length(text)))
+    def tag(span: Column, done: Column, cut) -> Column:
+        kind = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+        return F.when(span.start >= done, F.concat(cut(done, span.start), kind)).otherwise("")
 
-    return F.aggregate(spans, start, step, finish)
+    return rewrite_spans(text, spans, tag)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -149,12 +189,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
         "documents-with-entities",
     )
     terms = stored(disclosing_terms(whole.select(text.alias("text")), found), "document-terms")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    outside = F.filter(
-        match_spans(F.col("text"), pattern, TERM),
-        lambda t: ~F.exists("_entities", lambda e: (e.start < t.end) & (t.start < e.end)),
+    term_spans = F.when(F.col("terms").isNull(), F.array().cast(SPANS)).otherwise(
+        _term_spans(F.col("text"), F.col("_entities"), F.col("terms"))
     )
-    term_spans = F.when(F.col("terms").isNull(), F.array().cast(SPANS)).otherwise(outside)
     columns = [*whole.columns, "spans"]
     cleaned = (
         found.join(terms, "_row", "left")
