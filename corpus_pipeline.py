@@ -17,10 +17,24 @@ from tunelake.llm.scratch import stored
 from tunelake.llm.shingle_join import similar_documents
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Id and text for a stage to work with; all columns but the text also in a struct, where no name clashes."""
+    columns = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", F.struct(*columns).alias("_document"))
+
+
+def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` in their order, with the text that a stage left."""
+    return rows.select(
+        *["text" if name == "text" else F.col(f"_document.`{name}`").alias(name) for name in docs.columns]
+    )
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier does not hold for bad, learned from the table `labels`."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_quality(docs, fit_quality(labels, docs)).where("score >= 0.5").select(*docs.columns)
+    scored = score_quality(_set_aside(docs), fit_quality(labels, docs))
+    return _put_back(scored.where("score >= 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,19 +42,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows with repeated or missing ids count on their own; a missing id comes last.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    numbered = _set_aside(docs).withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(numbered, "numbered-documents")
     groups = stored(similar_documents(rows, words=5, percent=80, id_column="_row"), "document-groups")
     repeated = groups.where("component_id <> _row").select("component_id").distinct()
     members = groups.join(repeated, "component_id").join(rows.select("_row", "doc_id"), "_row")
     order = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row")
     first = members.groupBy("component_id").agg(F.min(order).alias("first"))
     others = members.join(first, "component_id").where("_row <> first._row").select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    return _put_back(rows.join(others, "_row", "left_anti"), docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, their texts without personal data; `n_chars` follows the new text."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cleaned = _put_back(sanitise(_set_aside(docs)), docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

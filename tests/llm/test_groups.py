@@ -111,3 +111,19 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     expected = [(5, text["a"]), (5, text["b"]), (1, text["c"]), (None, text["d"]), (9, ""), (9, None)]
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
+def test_stages_keep_columns_whose_names_they_use(spark, tmp_path):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    # a made-up address
+    texts = ["one two three four five six a@b.example", None, "", "seven eight nine ten eleven twelve"]
+    docs = spark.createDataFrame(
+        [(i, 42.0, "own", t, i, -1) for i, t in enumerate(texts)],
+        "doc_id long, score double, spans string, text string, _row long, n_chars long",
+    )
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        others = ["doc_id", "score", "spans", "_row"]
+        assert sorted(kept.select(others).collect()) == sorted(docs.select(others).collect())
