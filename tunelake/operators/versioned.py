@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tunelake.functions.expressions import all_filled
 from tunelake.operators.dedupe import newest_per_key
+from tunelake.sources.folders import write_folders
 from tunelake.sources.markers import has_subfolders
 
 VERSION = ["loaded_at", "track_path"]
@@ -93,10 +94,7 @@ class VersionedTable:
         if not self.partition_by:
             df.write.mode("overwrite").parquet(path)
             return
-        # Sized to the cores: the folder count, not the bytes, drives a partitioned write's cost.
-        parallelism = self.spark.sparkContext.defaultParallelism
-        spread = df.repartition(parallelism, *self.partition_by).sortWithinPartitions(*self.partition_by)
-        spread.write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
+        write_folders(df, path, self.partition_by)
 
     def create(self, records: DataFrame) -> None:
         """Replace the base snapshot with the newest valid original record per key."""
@@ -142,17 +140,20 @@ class VersionedTable:
         current table unchanged.
         """
         signature = batch_signature(updates.select(*self.columns))
-        before = newest(self._stored(skip_batch=signature), self.key, self.payload)
         incoming = updates.select(*self.columns).where(all_filled(*self.required))
         touched = incoming.select(self.key).distinct()
-        candidates = before.join(touched, self.key, "left_semi").unionByName(incoming)
+        # Only the touched keys are kept, so the table is read once however often they are used.
+        stored = self._stored(skip_batch=signature).join(touched, self.key, "left_semi").select(*self.columns)
+        before = newest(stored, self.key, self.payload).persist()
+        candidates = before.unionByName(incoming)
         winners = newest(candidates, self.key, self.payload)
         same = None
         for c in self.columns:
             cond = winners[c].eqNullSafe(before[c])
             same = cond if same is None else same & cond
         changed = winners.join(before, same, "left_anti")
-        changed.select(*self.columns).write.mode("overwrite").parquet(
-            f"{self.root}/changes/batch={signature}"
-        )
+        try:
+            changed.select(*self.columns).write.mode("overwrite").parquet(f"{self.root}/changes/batch={signature}")
+        finally:
+            before.unpersist()
         return signature
