@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tunelake.contracts import INPUT_SCHEMAS
-from tunelake.operators import star
+from tunelake.operators import quality, star
 
 LOG = INPUT_SCHEMAS["listen_events"]
 
@@ -16,6 +16,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeated_lines_are_compared_by_value_through_a_digest(spark):
+    lines = [
+        {"artist": "1", "auth": "2"}, {"artist": "12"}, {"auth": "12"}, {"artist": "", "auth": "12"},
+        {"length": 0.0}, {"length": -0.0}, {"length": float("nan")}, {"length": float("nan")}, {"length": None},
+    ]
+    report = quality.duplicate_lines(_log(spark, lines))
+    assert [tuple(r) for r in report.collect()] == [("a", 9, 2)]
+    assert "Aggregate [log_file" in _plan(report) and "userAgent#" not in _plan(report).split("Project")[0]
+
+
 def test_repeated_plays_of_the_strict_fact_are_counted_before_the_join(spark):
     play = {"page": "NextSong", "ts": 1, "sessionId": "1", "userId": "7", "level": "free", "artist": "A"}
     catalog_schema = INPUT_SCHEMAS["song_records"]

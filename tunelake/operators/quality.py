@@ -172,10 +172,20 @@ def duplicate_lines(log: DataFrame) -> DataFrame:
     """Per log file: its lines and how many of them repeat an identical earlier line.
 
     Lines are identical when all columns are equal, NULL matching NULL and
-    floats compared by value (grouping normalises -0.0 and NaN).
+    floats compared by value.  Lines are compared by the SHA-256 of all their values, so the
+    shuffle carries a short digest instead of every text.
     """
-    cols = log.columns
-    copies = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+
+    def value(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            c = c + F.lit(0.0)  # -0.0 becomes 0.0
+        text = c.cast("string")
+        # the length in front keeps neighbouring values apart
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    digest = F.unhex(F.sha2(F.concat(*[value(f) for f in log.schema.fields]).cast("binary"), 256))
+    copies = log.groupBy("log_file", digest.alias("line")).agg(F.count(F.lit(1)).alias("n"))
     return copies.groupBy("log_file").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.col("n") - 1).cast("bigint").alias("repeated"),
