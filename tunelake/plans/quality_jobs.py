@@ -157,15 +157,17 @@ def validate_catalog(spark: SparkSession, catalog: DataFrame, out_root: str) ->
 
 
 def validate_events(spark: SparkSession, log: DataFrame, out_root: str) -> DataFrame:
-    """Tag each log line with its outcome and store all lines split by outcome, in one pass.
+    """Tag each log line with its outcome and store all lines split by outcome.
 
     `out_root/lines/outcome=accepted` holds the accepted lines; every other
     outcome folder is quarantine, each line with its log_file.  The counts
-    are computed from what was stored.
+    are computed from what was stored.  A partitioned write sorts its rows, so only
+    the quarantine is written that way, not the many accepted lines.
     """
     tagged = log.withColumn("outcome", quality.event_outcome())
     path = f"{out_root}/lines"
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    tagged.where("outcome <> 'accepted'").write.mode("overwrite").partitionBy("outcome").parquet(path)
+    tagged.where("outcome = 'accepted'").drop("outcome").write.mode("overwrite").parquet(f"{path}/outcome=accepted")
     stored = spark.read.schema(tagged.schema).parquet(path)
     return quality.outcome_counts(stored)
 
