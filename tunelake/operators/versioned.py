@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from tunelake.functions.expressions import all_filled
 from tunelake.operators.dedupe import newest_per_key
-from tunelake.sources.folders import write_folders
+from tunelake.sources.folders import read_folders, write_folders
 from tunelake.sources.markers import has_subfolders
 
 VERSION = ["loaded_at", "track_path"]
@@ -103,7 +103,11 @@ class VersionedTable:
 
     def _stored(self, skip_batch: str | None = None) -> DataFrame:
         schema = self.schema
-        parts = [self.spark.read.schema(schema).parquet(f"{self.root}/base").select(*self.columns)]
+        base = f"{self.root}/base"
+        if self.partition_by:
+            parts = [read_folders(self.spark, base, schema, self.partition_by)]
+        else:
+            parts = [self.spark.read.schema(schema).parquet(base)]
         changes = f"{self.root}/changes"
         if has_subfolders(self.spark, changes):
             with_batch = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
