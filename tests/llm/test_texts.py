@@ -257,6 +257,21 @@ def test_random_strings_of_each_encoding_are_found(symbols, length):
     assert sum(secret_scan.secret_spans(f"a {key} b") != [] for key in keys) >= 0.93 * len(keys)
 
 
+def test_names_that_pass_the_tests_are_no_discoveries(spark):
+    # made-up keys among ordinary names of the same length, of which the randomness tests alone take many for secrets
+    parts = """parse read write token cache Frame Index Buffer stream Query batch Label count Order Value shift
+    merge Group table Store index Event state Audio image Point""".split()
+    rng = random.Random(13)
+    names = sorted({"_".join(rng.sample(parts, 3)) for _ in range(6000)})
+    names = [name for name in names if secret_scan.secret_spans(name)]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) for _ in range(50)]
+    assert len(names) > 100
+    rows = spark.createDataFrame(list(enumerate(keys + names)), "doc_id long, text string")
+    found = {r["doc_id"] for r in secret_scan.find_secrets(rows).where(F.size("spans") > 0).collect()}
+    assert len(found & set(range(50))) >= 47
+    assert len(found) <= 52
+
+
 def test_names_and_words_are_no_secrets():
     names = """internationalization Rechtsschutzversicherung SSL_ERROR_WANT_CONNECT include/linux/kernel_stat 2024-01-05-12-30-45
     test_names_and_words 1234567890123456789 ConcurrentModificationException archive/2019/05/summer-in-the-city""".split()

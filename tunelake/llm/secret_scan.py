@@ -13,15 +13,19 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from itertools import accumulate
-from math import erfc, exp, lgamma, log, sqrt
+from math import erfc, exp, floor, lgamma, log, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.llm.scratch import stored
 from tunelake.llm.text_spans import SPANS, count_kind, of_kinds, span_text
 
 KINDS = ["assign", "access", "hex"]
@@ -52,6 +56,35 @@ ALPHABETS = {
     "any": LOWER + string.digits + "+/-_" + UPPER[::-1],
 }
 REJECTED = 0.01  # the share of random strings that the tests may take for others
+FALSE_DISCOVERIES = 0.01  # the expected share of ordinary strings among those reported as random
+
+# Ordinary strings: which letters follow each other in words of names and paths, and how often
+# letters of either case, digits and signs follow each other.
+WORDS = """
+the and for with from this that not are was have has will can all any new old first last next best time date year month
+day week hour name names number count total index value values list table file files folder path data text word words
+line lines page pages user users group groups order orders item items type types key keys test tests error errors
+message request response server client service session account address string object method function class module
+package library version update create delete remove insert select read write open close start stop begin end find
+search match filter sort split join merge load save store cache buffer stream queue stack tree node graph edge point
+image video audio music song artist album title report summary detail chapter section article book paper letter image
+country city street house garden summer winter spring autumn people person family children school language science
+history culture market product price company business project process system network internet computer software
+memory thread handler manager factory builder provider context config configuration option parameter argument result
+output input default internal external public private protected static final abstract interface implementation
+connection transaction exception warning information application development environment management
+archive download upload content source target include kernel driver device event action state status window button
+und der die das nicht mit von ist auf eine werden schicht versicherung gesellschaft recht schutz wirtschaft zeitung
+les des est une pour dans que qui avec sur nous vous plus tout leur cette monde entre encore toujours jour
+los las una por con para como pero este esta todo mundo ciudad tiempo siempre donde cuando entonces
+""".split()
+CLASSES = {  # from the row's class to lower case, upper case, digit and sign; ^ is the start
+    "^": (0.55, 0.30, 0.05, 0.10),
+    "a": (0.89, 0.05, 0.01, 0.05),
+    "A": (0.50, 0.42, 0.02, 0.06),
+    "0": (0.06, 0.06, 0.58, 0.30),
+    "-": (0.60, 0.20, 0.15, 0.05),
+}
 
 
 def infer_encoding(text: str) -> str | None:
@@ -102,6 +135,55 @@ def randomness(text: str, encoding: str) -> float:
     return chi_squared_tail(-2 * sum(log(max(p, 1e-300)) for p in (even, order, serial)), 6)
 
 
+def _character_class(character: str) -> str:
+    return "a" if character.islower() else "A" if character.isupper() else "0" if character.isdigit() else "-"
+
+
+@lru_cache(maxsize=1)
+def _ordinary_bits() -> dict[tuple[str, str], float]:
+    """Bits that an ordinary string spends on a character after another; the start is ^."""
+    pairs = Counter(pair for word in WORDS for pair in zip(f"^{word}", word))
+    before = Counter(pair[0] for pair in pairs.elements())
+    bits = {}
+    for last in ["^", *ALPHABETS["any"]]:
+        kind = "^" if last == "^" else _character_class(last)
+        for character in ALPHABETS["any"]:
+            following = _character_class(character)
+            share = CLASSES[kind]["aA0-".index(following)]
+            if following in "aA":
+                # a capital after a small letter begins a word
+                begins = not last.isalpha() or (kind, following) == ("a", "A")
+                letter = "^" if begins else last.lower()
+                share *= (pairs[letter, character.lower()] + 0.5) / (before[letter] + 13)
+            else:
+                share /= 10 if following == "0" else 4
+            bits[last, character] = -log2(share)
+    return bits
+
+
+def evidence(text: str, encoding: str) -> int:
+    """How many times likelier the string is as a random one than as an ordinary one, as a power of 2 rounded down.
+
+    The random string may have any of the encodings, so that choosing one by the string adds no evidence.
+    """
+    bits = _ordinary_bits()
+    ordinary = sum(bits[pair] for pair in zip(f"^{text}", text))
+    return floor(ordinary - len(text) * log2(len(ALPHABETS[encoding])) - log2(len(ALPHABETS)))
+
+
+def needed_evidence(tested: int, found: dict[int, int]) -> int | None:
+    """The least evidence to report a string, given how many were tested and how many have each evidence.
+
+    Among the strings reported, ordinary ones are expected to make up at most FALSE_DISCOVERIES.
+    """
+    needed, held = None, 0
+    for power in sorted(found, reverse=True):
+        held += found[power]
+        if power >= log2(tested / (FALSE_DISCOVERIES * held)):
+            needed = power
+    return needed
+
+
 def known_spans(text: str) -> list[tuple[str, int, int]]:
     """Assignments of six characters or more, access keys of 20 or more and lower-case hex of 24 or more."""
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= 6]
@@ -109,30 +191,50 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in LOWER_HEX.finditer(text)]
 
 
-def secret_spans(text: str) -> list[tuple[str, int, int]]:
-    """Known spans and random strings that overlap none of them, by start."""
-    found = known_spans(text)
+def _free_strings(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, str, str | None]]:
+    """(start, end, string, encoding) of the long strings that overlap no known span."""
     known = sorted((start, end) for _, start, end in found)
     furthest = list(accumulate((end for _, end in known), max))
     for match in CANDIDATE.finditer(text):
         # of the known spans that start before the candidate ends, one must reach into it
         before = bisect_left(known, (match.end(),))
-        if before and furthest[before - 1] > match.start():
-            continue
-        encoding = infer_encoding(match[0])
-        if encoding and randomness(match[0], encoding) >= REJECTED:
-            found.append((RANDOM, *match.span()))
-    return sorted(found, key=lambda span: (span[1], [*KINDS, RANDOM].index(span[0])))
+        if not before or furthest[before - 1] <= match.start():
+            yield *match.span(), match[0], infer_encoding(match[0])
+
+
+def _examine(text: str) -> tuple[list[tuple[str, int, int, int | None]], list[tuple[int, int | None]]]:
+    """Known spans and strings that pass the tests, by start, with the latter's evidence; and all strings tested.
+
+    A tested string is given by its hash, with its evidence if it passed.
+    """
+    known = known_spans(text)
+    found, tested = [(*span, None) for span in known], []
+    for start, end, value, encoding in _free_strings(text, known):
+        if encoding:
+            power = evidence(value, encoding) if randomness(value, encoding) >= REJECTED else None
+            tested.append((int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), "big", signed=True), power))
+            if power is not None:
+                found.append((RANDOM, start, end, power))
+    return sorted(found, key=lambda span: (span[1], [*KINDS, RANDOM].index(span[0]))), tested
+
+
+def secret_spans(text: str) -> list[tuple[str, int, int]]:
+    """Known spans and strings that pass the tests and overlap none of them, by start.
+
+    `find_secrets` reports those of them that stand the control of false discoveries.
+    """
+    return [span[:3] for span in _examine(text)[0]]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.int32())])
+    test = pa.struct([("string", pa.int64()), ("evidence", pa.int32())])
     for batch in batches:
-        spans = [
-            [dict(zip(("kind", "start", "end"), s)) for s in secret_spans(text or "")]
-            for text in batch.column(1).to_pylist()
-        ]
-        yield pa.record_batch([batch.column(0), pa.array(spans, pa.list_(span))], names=["doc_id", "spans"])
+        examined = [_examine(text or "") for text in batch.column(1).to_pylist()]
+        spans = [[dict(zip(("kind", "start", "end", "evidence"), s)) for s in found] for found, _ in examined]
+        tested = [[dict(zip(("string", "evidence"), t)) for t in tests] for _, tests in examined]
+        columns = [batch.column(0), pa.array(spans, pa.list_(span)), pa.array(tested, pa.list_(test))]
+        yield pa.record_batch(columns, names=["doc_id", "spans", "tested"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -141,10 +243,24 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Returns (doc_id, spans), one row per input row.  Spans are ordered by start and
     are of kind assign, access, hex or, for strings that only the tests found,
     random.  A null or empty text has none; repeated or null ids are kept as they are.
+
+    The texts are scanned once; what was found is stored, since the evidence that a
+    random string needs depends on all strings tested.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scan, f"doc_id long, spans {SPANS}"
+    scanned = stored(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+            _scan,
+            "doc_id long, spans array<struct<kind:string, start:int, end:int, evidence:int>>, "
+            "tested array<struct<string:long, evidence:int>>",
+        ),
+        "scanned-secrets",
     )
+    tested = scanned.select(F.inline("tested")).distinct()
+    # one row per power of 2: bounded by the length of the longest string
+    counts = {r["evidence"]: r["n"] for r in tested.groupBy("evidence").agg(F.count(F.lit(1)).alias("n")).collect()}
+    needed = needed_evidence(sum(counts.values()), {power: n for power, n in counts.items() if power is not None})
+    reported = F.filter("spans", lambda s: s.evidence.isNull() | F.coalesce(s.evidence >= F.lit(needed), F.lit(False)))
+    return scanned.select("doc_id", F.transform(reported, lambda s: F.struct(s.kind, s.start, s.end)).cast(SPANS).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
