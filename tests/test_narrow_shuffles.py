@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from tunelake.contracts import INPUT_SCHEMAS
 from tunelake.operators import quality, star
+from tunelake.operators.dense_ids import with_dense_ids
 
 LOG = INPUT_SCHEMAS["listen_events"]
 
@@ -33,3 +36,10 @@ def test_repeated_plays_of_the_strict_fact_are_counted_before_the_join(spark):
     fact = star.strict_songplays(_log(spark, [play] * 3 + [{**play, "level": ""}]), spark.createDataFrame([record] * 2, catalog_schema))
     assert sorted(r["songplay_id"] for r in fact.collect()) == [1, 2, 3, 4, 5, 6]
     assert "_plays" in _plan(fact)
+
+
+def test_no_task_numbers_more_rows_than_it_can_sort_in_memory(spark):
+    instants = spark.range(100).selectExpr("id AS t", "500000L AS n")
+    numbered = with_dense_ids(instants, "id", ["t"], copies="n")  # stands for 50 million rows, which are not built
+    tasks = re.findall(r"RepartitionByExpression \[.*\], (\d+)", _plan(numbered))
+    assert tasks and 50_000_000 / min(map(int, tasks)) < 1_500_000
